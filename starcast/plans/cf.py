@@ -74,9 +74,10 @@ def with_ctes(*parts: str) -> str:
     return "WITH" + ",".join(parts)
 
 
-def cf_sql(k: int = N.DEFAULT_K) -> str:
+def cf_sql(k: int = N.DEFAULT_K, reduced_sql: str = REDUCED_RATINGS_SQL,
+           *extra: str) -> str:
     """The CTE chain that ends in `cf` (user, item, means, neighbour mean, cf)."""
-    return with_ctes(REDUCED_RATINGS_SQL, CANDIDATES_SQL, SIMILARITY_SQL, HISTORY_SQL,
+    return with_ctes(*extra, reduced_sql, CANDIDATES_SQL, SIMILARITY_SQL, HISTORY_SQL,
                      _ranked_sql(k), NEIGHBOUR_MEAN_SQL, CF_SQL)
 
 

@@ -13,15 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.operators import ratings as R
 from starcast.sources.tables import read_table
 
-# The training ratings cut to one row per pair: latest time, null oldest, then highest stars.
-REDUCED_RATINGS_SQL = """
+
+def reduced_ratings_sql(source: str = "train_reviews") -> str:
+    """Ratings cut to one row per pair: latest time, null oldest, then highest stars."""
+    return f"""
 reduced AS (
   SELECT user_id, business_id, stars, rated_at FROM (
     SELECT *, row_number() OVER (PARTITION BY user_id, business_id
                                  ORDER BY rated_at DESC NULLS LAST, stars DESC) AS rn
-    FROM train_reviews) t
+    FROM {source}) t
   WHERE rn = 1)"""
 
+
+REDUCED_RATINGS_SQL = reduced_ratings_sql()
+
 # The distinct held-out pairs, the candidates to score.
 CANDIDATES_SQL = """
 candidates AS (SELECT DISTINCT user_id, business_id FROM val_reviews)"""
