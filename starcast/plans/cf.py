@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starcast.operators import neighbours as N
 from starcast.operators import similarity as S
+from starcast.session import materialize
 from starcast.plans.ratings import CANDIDATES_SQL, REDUCED_RATINGS_SQL, candidates, reduced_train
 
 # Sums per ordered item pair over the users who rated both, and the Pearson similarity.
@@ -151,15 +152,22 @@ def weighted_neighbour_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 CF_SCORE_SQL = cf_sql() + "\nSELECT * FROM cf"
 
 
+def cf_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Candidates and reduced training ratings, each written once, since every
+    branch of the CF plan (means, co-ratings, histories) reads them."""
+    return (materialize(candidates(spark, data_dir), "candidates"),
+            materialize(reduced_train(spark, data_dir), "reduced-ratings"))
+
+
 def cf_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    return N.cf_components(candidates(spark, data_dir), reduced_train(spark, data_dir))
+    return N.cf_components(*cf_inputs(spark, data_dir))
 
 
 ITEM_CF_PREDICT_SQL = cf_sql() + "\nSELECT user_id, business_id, cf AS prediction FROM cf"
 
 
 def item_cf_predict(spark: SparkSession, data_dir: str) -> DataFrame:
-    return N.item_cf_predict(candidates(spark, data_dir), reduced_train(spark, data_dir))
+    return N.item_cf_predict(*cf_inputs(spark, data_dir))
 
 
 def capped_history_similarity(spark: SparkSession, data_dir: str,
@@ -177,5 +185,5 @@ def capped_history_similarity(spark: SparkSession, data_dir: str,
 
 def cf_predictions(spark: SparkSession, data_dir: str, k: int = N.DEFAULT_K) -> DataFrame:
     """The item-CF predictions rounded to 6 decimals, as the CF job writes them."""
-    preds = N.item_cf_predict(candidates(spark, data_dir), reduced_train(spark, data_dir), k)
+    preds = N.item_cf_predict(*cf_inputs(spark, data_dir), k)
     return preds.withColumn("prediction", F.round("prediction", 6))

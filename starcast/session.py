@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every starcast session wants: ANSI arithmetic, UTC timestamps,
 # adaptive execution (coalescing, skew splitting) and no web UI.
@@ -61,3 +61,16 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write `df` once as Parquet under the checkpoint folder and read it back.
+
+    Used where one intermediate table feeds several branches of a plan: the
+    branches then scan the written table (with column pruning and filter
+    pushdown) instead of each recomputing it, and the lineage is cut, so a
+    lost executor does not force the recomputation either.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
