@@ -104,7 +104,8 @@ def test_strict_reader_on_clean_files(spark):
     with open(os.path.join(folder, "part-a.csv"), "w") as f:
         f.write("user_id,business_id,stars\nu1,b1,4.0\nu1,b1,4.0\r\nuser_id,business_id,stars\n"
                 '"u2",b2, 3 ,1600000000.5\n')
-    rows = CL.read_ratings_csv(spark, folder).collect()
+    assert CL.read_ratings_csv(spark, folder).columns == ["user_id", "business_id", "stars"]
+    rows = CL.read_ratings_csv(spark, folder, with_time=True).collect()
     assert [(r[0], r[1], r[2]) for r in rows] == [("u1", "b1", 4.0), ("u1", "b1", 4.0), ("u2", "b2", 3.0)]
     assert rows[2]["rated_at"] is not None and rows[0]["rated_at"] is None
 
