@@ -1,0 +1,31 @@
+"""Connected components of a graph that is too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starcast.session import materialize
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(id, root): for each node of `edges` (a, b), the least id in its component.
+
+    Every round a node takes the least root among its neighbours and then its
+    root's root, which halves long chains.  A round is written to the shared
+    folder before the next one reads it.  No edges give no rows.
+    """
+    edges = edges.where("a <> b")
+    both = materialize(edges.select("a", "b").union(edges.select("b", "a")).distinct(), "graph-edges")
+    roots = materialize(both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("near"))
+                        .select("id", F.least("id", "near").alias("root")), "graph-roots")
+    while True:
+        near = (both.join(roots.select(F.col("id").alias("b"), "root"), "b")
+                .groupBy(F.col("a").alias("id")).agg(F.min("root").alias("near")))
+        hooked = roots.join(near, "id").select("id", F.col("root").alias("old"), F.least("root", "near").alias("root"))
+        above = roots.select(F.col("id").alias("root"), F.col("root").alias("above"))
+        roots = materialize(hooked.join(above, "root")
+                            .select("id", "old", F.least("root", "above").alias("root")), "graph-roots")
+        if roots.where("old <> root").isEmpty():
+            return roots.select("id", "root")
+        roots = roots.select("id", "root")
