@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm import decontaminate, line_quality, mixing, ngram_join, shard_tree
+from starcast.llm import decontaminate, lattice_lm, line_quality, mixing, ngram_join, shard_tree, toxic_segments
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -40,3 +42,23 @@ def shard_slots(spark: SparkSession, sf_dir: str, shards: int = 8) -> DataFrame:
 def near_duplicate_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The class of near copies of every document and how many documents it resembles."""
     return ngram_join.near_duplicates(_table(spark, sf_dir, "documents"))
+
+
+def lattice_scores(spark: SparkSession, sf_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Log10 probability of every document; a tenth of them, by a hash of the id, is held out."""
+    documents = _table(spark, sf_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return (lattice_lm.score_documents(documents, ~held_out, vocabulary)
+            .select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                    "base_score", "score"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Probability that each document is toxic; a third of them, by a hash of the id, is held out."""
+    documents = _table(spark, sf_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = toxic_segments.train(documents, _table(spark, sf_dir, "labels"), ~held_out)
+    return toxic_segments.score_documents(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"),
+        F.size("passages").alias("n_passages"))
