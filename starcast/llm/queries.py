@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.llm import decontaminate, lattice_lm, line_quality, mixing, ngram_join, shard_tree, toxic_segments
+from starcast.llm import (
+    chat_format,
+    decontaminate,
+    html_text,
+    lattice_lm,
+    line_quality,
+    mixing,
+    ngram_join,
+    personal_data,
+    shard_tree,
+    toxic_segments,
+)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -62,3 +73,31 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return toxic_segments.score_documents(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"),
         F.size("passages").alias("n_passages"))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds personal data, and how much of each fixed kind."""
+    found = personal_data.find_personal_data(_table(spark, sf_dir, "documents"))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["kind"] != "id")
+    return found.select("doc_id", *[f"n_{kind}" for kind in personal_data.BASE],
+                        F.sha2(written(base).cast("binary"), 256).alias("base_sha256"),
+                        written(F.col("spans")).alias("spans"), "n_id")
+
+
+def conversation_texts(turns: DataFrame) -> DataFrame:
+    """Digests of the turns and of the learnt text of each conversation, read back from its training text."""
+    shown = (chat_format.format_conversations(turns)
+             .withColumn("formatted", chat_format.training_text()).withColumn("learnt", chat_format.learnt_text())
+             .withColumn("turns", chat_format.read_back(F.col("formatted"))))
+    told = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return shown.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(told.cast("binary"), 256).alias("turns_sha256"),
+        F.length("learnt").cast("long").alias("loss_chars"), F.sha2(F.col("learnt").cast("binary"), 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"), "broken_at")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return (html_text.extract_text(_table(spark, sf_dir, "pages"))
+            .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))
