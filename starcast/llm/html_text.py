@@ -80,7 +80,9 @@ def blocks(page: str) -> Iterator[tuple[str, int, bool | None]]:
             continue
         if name == "a":
             links = 0 if tag[1] else 1
-        if name not in INLINE:
+        if name == "br":
+            parts.append(" ")
+        elif name not in INLINE:
             yield from close()
         if tag[1]:
             for k in range(len(stack) - 1, -1, -1):
@@ -117,15 +119,17 @@ def main_text(page: str) -> str:
     """The article's blocks in page order, joined by one space; '' if there are none."""
     found = list(blocks(page))
     labels = [judge(*block) for block in found]
-    # Distance to the nearest decided block on either side; the earlier one wins a tie.
-    nearest: list[tuple[int, bool]] = [(len(found), False)] * len(found)
-    for order in (range(len(found)), range(len(found) - 1, -1, -1)):
-        steps, label = len(found), False
-        for k in order:
-            steps, label = (0, labels[k]) if labels[k] is not None else (steps + 1, label)
-            if steps < nearest[k][0]:
-                nearest[k] = steps, label
-    return " ".join(text for (text, *_), (_, keep) in zip(found, nearest) if keep)
+    far = len(found)
+    # Distance to the nearest block of either label; a tie keeps the block, as
+    # headings and last lines stand between the article and what surrounds it.
+    near = {True: [far] * far, False: [far] * far}
+    for label, distance in near.items():
+        for order in (range(far), range(far - 1, -1, -1)):
+            steps = far
+            for k in order:
+                steps = 0 if labels[k] is label else steps + 1
+                distance[k] = min(distance[k], steps)
+    return " ".join(text for (text, *_), yes, no in zip(found, near[True], near[False]) if yes < far and yes <= no)
 
 
 def extract_text(pages: DataFrame, page: str = "html") -> DataFrame:

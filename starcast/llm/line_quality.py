@@ -111,11 +111,12 @@ def document_rules(documents: DataFrame, text: str = "text", host: str = "source
             .drop("lines", "sketch"))
 
 
-def judge_documents(documents: DataFrame, text: str = "text", host: str = "source", **limits) -> DataFrame:
-    """Each document's columns with the columns of `document_rules` as one struct, `rules`."""
+def judge_documents(documents: DataFrame, text: str = "text", host: str = "source", into: str = "rules",
+                    **limits) -> DataFrame:
+    """Each document's columns with the columns of `document_rules` as one more, the struct `into`."""
     rules = document_rules(documents, text, host, **limits)
     verdicts = rules.select(F.col("host").alias(HOST), F.col("text_md5").alias(KEY),
-                            F.struct(*[c for c in rules.columns if c not in ("host", "text_md5")]).alias("rules"))
+                            F.struct(*[c for c in rules.columns if c not in ("host", "text_md5")]).alias(into))
     return _keyed(documents, text, host).join(verdicts, [HOST, KEY], "left").drop(HOST, KEY, BODY)
 
 
@@ -124,9 +125,9 @@ def clean_documents(documents: DataFrame, text: str = "text", host: str = "sourc
 
     A text that loses no line stays as it is, byte for byte.
     """
-    bad = F.col("rules.removed_lines")
+    bad = F.col("__rules.removed_lines")
     rest = F.array_join(F.filter(F.split(F.col(text), "\n", -1),
                                  lambda line: ~F.array_contains(bad, normal_line(line))), "\n")
-    judged = judge_documents(documents, text, host, **limits).where("rules.kept")
+    judged = judge_documents(documents, text, host, "__rules", **limits).where("__rules.kept")
     return (judged.withColumn(text, F.when(bad.isNull(), F.col(text)).otherwise(rest))
             .select(*documents.columns))

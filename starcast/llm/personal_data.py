@@ -93,11 +93,13 @@ def trusted_values(matches: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     for _ in range(rounds):
         scores = materialize(scores, "value-scores")
         held = edges.join(scores, "value")
-        patterns = held.groupBy("pattern").agg(
-            (F.sum("score") / (F.sum("score") + UNKNOWN_WEIGHT * F.sum(1 - F.col("score")) + 1)).alias("trust"))
+        sums = held.groupBy("pattern").agg(F.sum("score").alias("known"), F.count("*").alias("n"))
+        # A value doesn't vouch for itself: its own score is taken out again.
+        known, others = F.col("known") - F.col("score"), F.col("n") - 1
+        trust = known / (known + UNKNOWN_WEIGHT * (others - known) + 1)
         # Independent patterns: the chance that not all of them are wrong.
-        scores = (edges.join(patterns, "pattern").groupBy("value").agg(
-            F.max(F.col("seed").cast("double")).alias("seed"), F.sum(F.log(1 - F.col("trust"))).alias("doubt"))
+        scores = (held.join(sums, "pattern").groupBy("value").agg(
+            F.max(F.col("seed").cast("double")).alias("seed"), F.sum(F.log(1 - trust)).alias("doubt"))
             .select("value", F.greatest("seed", 1 - F.exp("doubt")).alias("score")))
     return (scores.where(F.col("score") >= ACCEPT)
             .join(edges.where("NOT seed").select("value").distinct(), "value").select("value"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm.text import whole
 
-ROWS_PER_CHUNK = 50_000
+ROWS_PER_CHUNK = 5_000
 
 
 class Shard(NamedTuple):
