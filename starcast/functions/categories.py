@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 SEPARATOR = ", "
 NO_CATEGORY = "noCategory"
+N_FLAGS = 5
 
 
 def split_categories(categories: Column) -> Column:
@@ -49,7 +50,9 @@ def multi_hot_categories(categories: Column, vocabulary: Sequence[str],
     """One 0/1 column per vocabulary entry, in ascending code-point order.
 
     Flag columns are named by position (cat_0 ...), never by the token, since
-    tokens are case-sensitive and column names are not.
+    tokens are case-sensitive and column names are not.  A vocabulary of fewer
+    than N_FLAGS tokens leaves the last flags 0.
     """
-    return [category_flag(categories, token).alias(f"{prefix}{k}")
-            for k, token in enumerate(sorted(vocabulary))]
+    flags = [category_flag(categories, token) for token in sorted(vocabulary)]
+    flags += [F.lit(0)] * (N_FLAGS - len(flags))
+    return [flag.alias(f"{prefix}{k}") for k, flag in enumerate(flags)]

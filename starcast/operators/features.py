@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starcast.functions.attributes import attribute_lookup, credit_card_flag, elite_flag, friends_count
 from starcast.functions.categories import multi_hot_categories, restrict_categories, split_categories
 from starcast.session import checkpoint_dir
-from starcast.operators.skew import DEFAULT_HOT_THRESHOLD, DEFAULT_MAX_HOT_KEYS, hot_keys, salted_join
+from starcast.operators.skew import DEFAULT_HOT_THRESHOLD, hot_keys, salted_join
 
 PHOTO_LABELS = ("food", "drink", "inside", "outside")
 VOCABULARY_SIZE = 5
@@ -138,15 +138,13 @@ def label_encode_categories(businesses: DataFrame) -> DataFrame:
 # Joins of ratings to profiles ---------------------------------------------
 
 def dimension_join(facts: DataFrame, dim: DataFrame, key: str, spread: str,
-                   hot_threshold: int | None = DEFAULT_HOT_THRESHOLD,
-                   max_hot_keys: int = DEFAULT_MAX_HOT_KEYS, how: str = "inner") -> DataFrame:
+                   hot_threshold: int | None = DEFAULT_HOT_THRESHOLD, how: str = "inner") -> DataFrame:
     """Join a fact table to a one-row-per-key dimension, splitting hot keys.
 
     A hot key's fact rows are dealt over buckets by `spread`; its single
     dimension row is copied to each bucket, which costs next to nothing.
     """
-    hot = None if hot_threshold is None else hot_keys(facts.select(key), key, hot_threshold,
-                                                      max_hot_keys)
+    hot = None if hot_threshold is None else hot_keys(facts.select(key), key, hot_threshold)
     return salted_join(facts, dim, key, spread, hot, how)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starcast.operators.ratings import ITEM, STARS, USER
 from starcast.operators.similarity import OTHER, item_pearson
-from starcast.operators.skew import DEFAULT_HOT_THRESHOLD, DEFAULT_MAX_HOT_KEYS, hot_keys, salted_join
+from starcast.operators.skew import DEFAULT_HOT_THRESHOLD, hot_keys, salted_join
 
 DEFAULT_K = 14
 FALLBACK_RATING = 3.7
@@ -21,10 +21,10 @@ CF_WEIGHTS = (0.2, 0.4, 0.4)  # neighbour mean, user mean, item mean
 
 
 def _history(candidates: DataFrame, reduced: DataFrame, user: str, item: str, stars: str,
-             hot_threshold: int | None, max_hot_keys: int) -> DataFrame:
+             hot_threshold: int | None) -> DataFrame:
     """(user, item, other, stars) for every other item the user rated."""
     hist = reduced.select(user, F.col(item).alias(OTHER), F.col(stars).alias("stars"))
-    hot = None if hot_threshold is None else hot_keys(reduced, user, hot_threshold, max_hot_keys)
+    hot = None if hot_threshold is None else hot_keys(reduced, user, hot_threshold)
     joined = salted_join(candidates.select(user, item), hist, user, item, hot)
     return joined.filter(F.col(item) != F.col(OTHER))
 
@@ -32,14 +32,13 @@ def _history(candidates: DataFrame, reduced: DataFrame, user: str, item: str, st
 def candidate_history(candidates: DataFrame, reduced: DataFrame,
                       similarities: DataFrame | None = None, user: str = USER,
                       item: str = ITEM, stars: str = STARS,
-                      hot_threshold: int | None = DEFAULT_HOT_THRESHOLD,
-                      max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+                      hot_threshold: int | None = DEFAULT_HOT_THRESHOLD) -> DataFrame:
     """Each candidate with every other item of its user, the user's stars for it
     and its similarity to the target (0 without co-raters)."""
     if similarities is None:
-        similarities = item_pearson(reduced, user, item, stars, hot_threshold, max_hot_keys)
+        similarities = item_pearson(reduced, user, item, stars)
     sims = similarities.select(item, OTHER, "similarity")
-    hist = _history(candidates, reduced, user, item, stars, hot_threshold, max_hot_keys)
+    hist = _history(candidates, reduced, user, item, stars, hot_threshold)
     return (hist.join(sims, [item, OTHER], "left")
             .select(user, item, OTHER, "stars",
                     F.coalesce(F.col("similarity"), F.lit(0.0)).alias("similarity")))
@@ -48,18 +47,16 @@ def candidate_history(candidates: DataFrame, reduced: DataFrame,
 def positive_neighbours(candidates: DataFrame, reduced: DataFrame,
                         positive_similarities: DataFrame | None = None, user: str = USER,
                         item: str = ITEM, stars: str = STARS,
-                        hot_threshold: int | None = DEFAULT_HOT_THRESHOLD,
-                        max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+                        hot_threshold: int | None = DEFAULT_HOT_THRESHOLD) -> DataFrame:
     """History rows whose similarity to the target is strictly positive.
 
     Only positive pairs are joined, so the similarity table shrinks before the
     join instead of after it.
     """
     if positive_similarities is None:
-        positive_similarities = item_pearson(reduced, user, item, stars, hot_threshold,
-                                             max_hot_keys, min_similarity=0.0)
+        positive_similarities = item_pearson(reduced, user, item, stars, min_similarity=0.0)
     sims = positive_similarities.filter(F.col("similarity") > 0).select(item, OTHER, "similarity")
-    hist = _history(candidates, reduced, user, item, stars, hot_threshold, max_hot_keys)
+    hist = _history(candidates, reduced, user, item, stars, hot_threshold)
     return hist.join(sims, [item, OTHER], "inner").select(user, item, OTHER, "stars", "similarity")
 
 
@@ -73,10 +70,8 @@ def rank_neighbours(neighbours: DataFrame, k: int = DEFAULT_K, user: str = USER,
 
 def top_neighbours(candidates: DataFrame, reduced: DataFrame, k: int = DEFAULT_K,
                    user: str = USER, item: str = ITEM, stars: str = STARS,
-                   hot_threshold: int | None = DEFAULT_HOT_THRESHOLD,
-                   max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
-    pos = positive_neighbours(candidates, reduced, None, user, item, stars, hot_threshold,
-                              max_hot_keys)
+                   hot_threshold: int | None = DEFAULT_HOT_THRESHOLD) -> DataFrame:
+    pos = positive_neighbours(candidates, reduced, None, user, item, stars, hot_threshold)
     return rank_neighbours(pos, k, user, item)
 
 
@@ -96,16 +91,14 @@ def neighbour_mean(ranked: DataFrame, user: str = USER, item: str = ITEM) -> Dat
 
 def weighted_neighbour_mean(candidates: DataFrame, reduced: DataFrame, k: int = DEFAULT_K,
                             user: str = USER, item: str = ITEM, stars: str = STARS,
-                            hot_threshold: int | None = DEFAULT_HOT_THRESHOLD,
-                            max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
-    ranked = top_neighbours(candidates, reduced, k, user, item, stars, hot_threshold, max_hot_keys)
+                            hot_threshold: int | None = DEFAULT_HOT_THRESHOLD) -> DataFrame:
+    ranked = top_neighbours(candidates, reduced, k, user, item, stars, hot_threshold)
     return neighbour_mean(ranked, user, item)
 
 
 def cf_components(candidates: DataFrame, reduced: DataFrame, k: int = DEFAULT_K,
                   user: str = USER, item: str = ITEM, stars: str = STARS,
                   hot_threshold: int | None = DEFAULT_HOT_THRESHOLD,
-                  max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
                   fallback: float = FALLBACK_RATING,
                   weights: tuple[float, float, float] = CF_WEIGHTS) -> DataFrame:
     """Per candidate: user mean, item mean, neighbour mean and the CF score."""
@@ -113,8 +106,7 @@ def cf_components(candidates: DataFrame, reduced: DataFrame, k: int = DEFAULT_K,
 
     user_means = reduced.groupBy(user).agg(F.avg(stars).alias("user_mean"))
     item_means = reduced.groupBy(item).agg(F.avg(stars).alias("item_mean"))
-    nm = weighted_neighbour_mean(candidates, reduced, k, user, item, stars, hot_threshold,
-                                 max_hot_keys).select(user, item, "neighbour_mean")
+    nm = weighted_neighbour_mean(candidates, reduced, k, user, item, stars, hot_threshold).select(user, item, "neighbour_mean")
     joined = (candidates.select(user, item)
               .join(user_means, user, "left")
               .join(item_means, item, "left")
@@ -127,10 +119,8 @@ def cf_components(candidates: DataFrame, reduced: DataFrame, k: int = DEFAULT_K,
 def item_cf_predict(candidates: DataFrame, reduced: DataFrame, k: int = DEFAULT_K,
                     user: str = USER, item: str = ITEM, stars: str = STARS,
                     hot_threshold: int | None = DEFAULT_HOT_THRESHOLD,
-                    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
                     fallback: float = FALLBACK_RATING,
                     weights: tuple[float, float, float] = CF_WEIGHTS) -> DataFrame:
     """(user, item, prediction): item-based CF with cold-start fallbacks."""
-    comps = cf_components(candidates, reduced, k, user, item, stars, hot_threshold,
-                          max_hot_keys, fallback, weights)
+    comps = cf_components(candidates, reduced, k, user, item, stars, hot_threshold, fallback, weights)
     return comps.select(user, item, F.col("cf").alias("prediction"))

@@ -2,7 +2,7 @@
 
 The co-rating self-join on user is quadratic in each user's history, so every
 unordered item pair is produced once (item < other), aggregated to six sums,
-and only then mirrored.  Hot users are split with `salted_join`.
+and only then mirrored.  Long histories meet block by block.
 
 sim(i, j) is the sample correlation over the users who rated both:
 
@@ -19,26 +19,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.operators.ratings import ITEM, STARS, USER
-from starcast.operators.skew import DEFAULT_HOT_THRESHOLD, DEFAULT_MAX_HOT_KEYS, hot_keys, salted_join
 
 OTHER = "other_business_id"
+BLOCK_ITEMS = 2_000
 
 
-def _pair_rows(reduced: DataFrame, user: str, item: str, stars: str,
-               hot_threshold: int | None, max_hot_keys: int) -> DataFrame:
-    """(user, item, other, x, y) for every unordered pair item < other."""
-    left = reduced.select(F.col(user), F.col(item).alias("_i"), F.col(stars).alias("x"))
-    right = reduced.select(F.col(user), F.col(item).alias("_j"), F.col(stars).alias("y"))
-    hot = None if hot_threshold is None else hot_keys(reduced, user, hot_threshold, max_hot_keys)
-    joined = salted_join(left, right, user, "_i", hot)
-    return joined.filter(F.col("_i") < F.col("_j"))
+def _pair_rows(reduced: DataFrame, user: str, item: str, stars: str, block_items: int) -> DataFrame:
+    """(user, item, other, x, y) for every unordered pair item < other.
+
+    A history is cut into blocks of about `block_items` items by a hash, and
+    the join key holds a pair of blocks, so no key makes more than about
+    block_items^2 pairs however much its user rated.
+    """
+    long = (reduced.groupBy(user).count().where(F.col("count") > block_items)
+            .select(user, F.ceil(F.col("count") / F.lit(block_items)).cast("int").alias("_blocks")))
+    blocks = F.coalesce(F.col("_blocks"), F.lit(1))
+    dealt = reduced.select(user, item, F.col(stars).alias("_stars")).join(long, user, "left").select(
+        user, item, "_stars", F.pmod(F.xxhash64(item), blocks).cast("int").alias("_own"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_met"))
+    left = dealt.select(user, F.col("_own").alias("_a"), F.col("_met").alias("_b"),
+                        F.col(item).alias("_i"), F.col("_stars").alias("x"))
+    right = dealt.select(user, F.col("_met").alias("_a"), F.col("_own").alias("_b"),
+                         F.col(item).alias("_j"), F.col("_stars").alias("y"))
+    return left.join(right, [user, "_a", "_b"]).where(F.col("_i") < F.col("_j")).drop("_a", "_b")
 
 
 def co_ratings(reduced: DataFrame, user: str = USER, item: str = ITEM, stars: str = STARS,
-               hot_threshold: int | None = DEFAULT_HOT_THRESHOLD,
-               max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+               block_items: int = BLOCK_ITEMS) -> DataFrame:
     """(item, other, user, x, y) for each user who rated both; both orders."""
-    pairs = _pair_rows(reduced, user, item, stars, hot_threshold, max_hot_keys)
+    pairs = _pair_rows(reduced, user, item, stars, block_items)
     forward = pairs.select(F.col("_i").alias(item), F.col("_j").alias(OTHER), user, "x", "y")
     backward = pairs.select(F.col("_j").alias(item), F.col("_i").alias(OTHER), user,
                             F.col("y").alias("x"), F.col("x").alias("y"))
@@ -46,11 +55,9 @@ def co_ratings(reduced: DataFrame, user: str = USER, item: str = ITEM, stars: st
 
 
 def common_raters(reduced: DataFrame, user: str = USER, item: str = ITEM,
-                  hot_threshold: int | None = DEFAULT_HOT_THRESHOLD,
-                  max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+                  block_items: int = BLOCK_ITEMS) -> DataFrame:
     """Per ordered pair with shared raters: the sorted raters and their number."""
-    pairs = _pair_rows(reduced.withColumn("_s", F.lit(0.0)), user, item, "_s",
-                       hot_threshold, max_hot_keys)
+    pairs = _pair_rows(reduced.withColumn("_s", F.lit(0.0)), user, item, "_s", block_items)
     once = pairs.groupBy("_i", "_j").agg(F.sort_array(F.collect_list(user)).alias("raters"))
     once = once.withColumn("n_common", F.size("raters").cast("bigint"))
     forward = once.select(F.col("_i").alias(item), F.col("_j").alias(OTHER), "raters", "n_common")
@@ -59,10 +66,9 @@ def common_raters(reduced: DataFrame, user: str = USER, item: str = ITEM,
 
 
 def pair_sums(reduced: DataFrame, user: str = USER, item: str = ITEM, stars: str = STARS,
-              hot_threshold: int | None = DEFAULT_HOT_THRESHOLD,
-              max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
+              block_items: int = BLOCK_ITEMS) -> DataFrame:
     """(i, j, n, Sx, Sy, Sxx, Syy, Sxy) per unordered pair i < j."""
-    pairs = _pair_rows(reduced, user, item, stars, hot_threshold, max_hot_keys)
+    pairs = _pair_rows(reduced, user, item, stars, block_items)
     x, y = F.col("x"), F.col("y")
     return pairs.groupBy("_i", "_j").agg(
         F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
@@ -78,8 +84,7 @@ def pearson_from_sums(n, sx, sy, sxx, syy, sxy):
 
 
 def item_pearson(reduced: DataFrame, user: str = USER, item: str = ITEM, stars: str = STARS,
-                 hot_threshold: int | None = DEFAULT_HOT_THRESHOLD,
-                 max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+                 block_items: int = BLOCK_ITEMS,
                  min_similarity: float | None = None) -> DataFrame:
     """(item, other, n_common, similarity) for every ordered pair with co-raters.
 
@@ -87,7 +92,7 @@ def item_pearson(reduced: DataFrame, user: str = USER, item: str = ITEM, stars:
     are kept, before mirroring; CF uses 0 here because it only reads positive
     neighbours.
     """
-    sums = pair_sums(reduced, user, item, stars, hot_threshold, max_hot_keys)
+    sums = pair_sums(reduced, user, item, stars, block_items)
     n = F.col("n").cast("double")
     sim = pearson_from_sums(n, F.col("sx"), F.col("sy"), F.col("sxx"), F.col("syy"), F.col("sxy"))
     once = sums.select("_i", "_j", F.col("n").alias("n_common"), sim.alias("similarity"))

@@ -7,8 +7,8 @@ of that key are copied once per bucket, and the join runs on (key, salt).  Cold
 keys keep a single bucket, so their rows are neither copied nor moved twice.
 
 Which keys are hot comes from a grouped count (partially aggregated, so it is
-itself skew-safe).  Only the `max_hot_keys` heaviest keys above the threshold
-are salted; that bound is what makes the broadcast of the salt table safe.
+itself skew-safe).  Every key above the threshold is split; Spark broadcasts
+their table only if its size allows.
 """
 
 from __future__ import annotations
@@ -17,18 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_THRESHOLD = 20_000
-DEFAULT_MAX_HOT_KEYS = 100_000
 SALT = "_salt"
 _N_SALTS = "_n_salts"
 
 
-def hot_keys(rows: DataFrame, key: str, threshold: int = DEFAULT_HOT_THRESHOLD,
-             max_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
-    """(key, number of salt buckets) for the heaviest keys with more rows than
-    `threshold`; at most `max_keys` rows, so it can be broadcast."""
+def hot_keys(rows: DataFrame, key: str, threshold: int = DEFAULT_HOT_THRESHOLD) -> DataFrame:
+    """(key, number of salt buckets) for the keys with more rows than `threshold`."""
     counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    top = counts.filter(F.col("_n") > threshold).orderBy(F.desc("_n"), key).limit(max_keys)
-    return top.select(key, F.ceil(F.col("_n") / F.lit(threshold)).cast("int").alias(_N_SALTS))
+    return counts.filter(F.col("_n") > threshold).select(key, F.ceil(F.col("_n") / F.lit(threshold)).cast("int").alias(_N_SALTS))
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, spread: str,
@@ -41,12 +37,11 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, spread: str,
     """
     if hot is None:
         return left.join(right, key, how)
-    salts = F.broadcast(hot)
     n_salts = F.coalesce(F.col(_N_SALTS), F.lit(1))
-    left_salted = (left.join(salts, key, "left")
+    left_salted = (left.join(hot, key, "left")
                    .withColumn(SALT, F.pmod(F.xxhash64(F.col(spread)), n_salts).cast("int"))
                    .drop(_N_SALTS))
-    right_salted = (right.join(salts, key, "left")
+    right_salted = (right.join(hot, key, "left")
                     .withColumn(SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
                     .drop(_N_SALTS))
     return left_salted.join(right_salted, [key, SALT], how).drop(SALT)

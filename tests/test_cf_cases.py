@@ -57,8 +57,8 @@ def test_cf_decision_table(spark, hand, user, item, k, expected):
 
 def test_salted_joins_match_plain(spark, hand):
     """Splitting every user as hot gives the same rows as the plain joins."""
-    plain = S.item_pearson(hand, hot_threshold=None).collect()
-    salted = S.item_pearson(hand, hot_threshold=1).collect()
+    plain = S.item_pearson(hand).collect()
+    salted = S.item_pearson(hand, block_items=1).collect()
     assert sorted(plain) == sorted(salted)
     pairs = _pairs(spark, [("u1", "T"), ("u4", "T"), ("u4", "Z"), ("u9", "T")])
     a = N.item_cf_predict(pairs, hand, hot_threshold=None).collect()
@@ -122,3 +122,12 @@ def test_partitioning_does_not_change_cf(spark, sf001):
     a = sorted(N.item_cf_predict(cands, reduced).collect())
     b = sorted(N.item_cf_predict(cands.repartition(3), reduced.repartition(5, "business_id")).collect())
     assert a == b
+
+
+def test_no_join_key_holds_more_than_its_blocks(spark):
+    """One user who rated 300 items, met in blocks of about 20."""
+    rows = spark.range(300).selectExpr("'heavy' AS user_id", "concat('b', id) AS business_id", "1.0 + id % 5 AS stars")
+    pairs = S._pair_rows(rows, "user_id", "business_id", "stars", 20)
+    assert pairs.count() == pairs.select("_i", "_j").distinct().count() == 300 * 299 // 2
+    blocks = rows.groupBy(F.pmod(F.xxhash64("business_id"), F.lit(15))).count()
+    assert blocks.agg(F.max("count")).first()[0] < 3 * 20

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starcast.plans.ingest import load_rating_lines, read_quarantine
 from starcast.sources import csv_lines as CL
 from starcast.sources import jsonl as J
-from starcast.sources.sinks import read_predictions_csv, write_predictions_csv
+from starcast.sources.sinks import PREDICTION_SCHEMA, read_predictions_csv, write_predictions_csv
 from starcast.sources.tables import read_table
 
 
@@ -91,7 +91,30 @@ def test_loading_again_adds_nothing(spark, sf001):
     first = sorted(load_rating_lines(lines, store).collect())
     again = sorted(load_rating_lines(lines, store).collect())
     assert first == again
-    assert spark.read.parquet(f"{store}/ratings").count() == len(first)
+    assert spark.read.parquet(f"{store}/ratings").where("line_no IS NOT NULL").count() == len(first)
+
+
+def test_corrected_file_replaces_its_rows(spark):
+    """Made-up upload lines: a good file turns bad and good again."""
+    store, load = _fresh("store"), lambda line: load_rating_lines(
+        spark.createDataFrame([("f.csv", 1, line)], "upload_file string, line_no bigint, line string"), store)
+    assert load("u,b,4").count() == 1 and read_quarantine(spark, store).count() == 0
+    assert load("u,b,five").count() == 0 and read_quarantine(spark, store).count() == 1
+    assert load("u,b,5").count() == 1 and read_quarantine(spark, store).count() == 0
+
+
+def test_strict_reader_takes_only_decimal_numbers(spark):
+    for stars in ("NaN", "Infinity", "4d"):
+        lines = spark.createDataFrame([("f.csv", f"u,b,{stars}")], "upload_file string, line string")
+        with pytest.raises(Exception, match="malformed rating line"):
+            CL.strict_ratings(lines).collect()
+
+
+def test_prediction_file_keeps_ids_exactly(spark):
+    folder = _fresh("exact")
+    rows = [(" u ", 'b"1', 3.5), ("", "b,2", 1.0), (None, "b3", 2.0)]
+    write_predictions_csv(spark.createDataFrame(rows, PREDICTION_SCHEMA), folder)
+    assert {tuple(r) for r in read_predictions_csv(spark, folder).collect()} == set(rows)
 
 
 def test_strict_reader_fails_on_malformed_line(spark, upload_lines):
