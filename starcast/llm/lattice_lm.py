@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from starcast.llm.text import whole
 from starcast.session import materialize
 
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 64_000_000
 EM_ROUNDS = 2
 START = "▁"       # marks the start of a word in the vocabulary
 PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -244,11 +244,11 @@ def score_documents(documents: DataFrame, learn: Column, vocabulary: str, key: s
             rest = np.logaddexp(lattice + math.log(0.9), arc_weights(c, sums[0], lattice) + math.log(0.1))
             models = [arc_weights(batch.column(f"c{g}").to_numpy(), sums[g + 1], rest) for g in range(groups)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("word"), pa.array(c > 0), pa.array(np.log10(c + 0.1) - scale), *map(pa.array, models)],
-                ["word", "known", "base", *[f"m{g}" for g in range(groups)]])
+                [batch.column("word"), batch.column("c"), *[pa.array(m, pa.float32()) for m in models]],
+                ["word", "c", *[f"m{g}" for g in range(groups)]])
 
     weighed = materialize(words.mapInArrow(
-        weigh, "word string, known boolean, base double, " + ", ".join(f"m{g} double" for g in range(groups))), "word-weights")
+        weigh, "word string, c long, " + ", ".join(f"m{g} float" for g in range(groups))), "word-weights")
     end_base = math.log10(ends + 0.1) - scale
     # Each group's share of texts, and the chance that one of its texts ends after a word.
     prior = np.log([(texts_of.get(g, 0) + 0.1) / (ends + 0.1 * groups) for g in range(groups)])
@@ -256,13 +256,14 @@ def score_documents(documents: DataFrame, learn: Column, vocabulary: str, key: s
 
     def add_up(texts: pa.Table, words: pa.Table) -> pa.Table:
         place = {word: i for i, word in enumerate(words.column("word").cast(pa.binary()).to_pylist())}
-        known, base = words.column("known").to_numpy(), words.column("base").to_numpy()
+        c = words.column("c").to_numpy()
+        known, base = c > 0, np.log10(c + 0.1) - scale
         models = np.stack([words.column(f"m{g}").to_numpy() for g in range(groups)], axis=1)
         out = []
         for body in texts.column("text"):
             found = split_lower(body.as_py())
             at = np.fromiter(map(place.__getitem__, found), np.int64, len(found))
-            each = prior + models[at].sum(axis=0) + len(at) * np.log(1 - end) + np.log(end)
+            each = prior + models[at].sum(axis=0, dtype=float) + len(at) * np.log(1 - end) + np.log(end)
             out.append((len(at) + 1, int(known[at].sum()) + (ends > 0), tokens, float(base[at].sum()) + end_base,
                         float(np.logaddexp.reduce(each)) / math.log(10)))
         return pa.table([texts.column("key"), texts.column("learn"), *[pa.array(c) for c in zip(*out)]],
