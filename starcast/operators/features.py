@@ -138,13 +138,17 @@ def label_encode_categories(businesses: DataFrame) -> DataFrame:
 # Joins of ratings to profiles ---------------------------------------------
 
 def dimension_join(facts: DataFrame, dim: DataFrame, key: str, spread: str,
-                   hot_threshold: int | None = DEFAULT_HOT_THRESHOLD, how: str = "inner") -> DataFrame:
+                   hot_threshold: int | None = DEFAULT_HOT_THRESHOLD, how: str = "inner",
+                   counted: DataFrame | None = None) -> DataFrame:
     """Join a fact table to a one-row-per-key dimension, splitting hot keys.
 
+    Keys are counted in `counted`, by default `facts`; where `facts` is itself a
+    join, the table it came from saves doing that join twice.
+
     A hot key's fact rows are dealt over buckets by `spread`; its single
     dimension row is copied to each bucket, which costs next to nothing.
     """
-    hot = None if hot_threshold is None else hot_keys(facts.select(key), key, hot_threshold)
+    hot = None if hot_threshold is None else hot_keys(facts if counted is None else counted, key, hot_threshold)
     return salted_join(facts, dim, key, spread, hot, how)
 
 
@@ -200,7 +204,7 @@ def feature_rows(pairs: DataFrame, users: DataFrame, businesses: DataFrame, phot
     with_users = dimension_join(facts, model_user_table(users, extra_user), "user_id",
                                 "business_id", **skew)
     with_both = dimension_join(with_users, model_business_table(businesses, photos, vocabulary),
-                               "business_id", "user_id", **skew)
+                               "business_id", "user_id", counted=facts, **skew)
     out = ["user_id", "business_id"]
     if label:
         out.append(F.col(label).alias("label"))

@@ -20,8 +20,9 @@ FALLBACK_RATING = 3.7
 CF_WEIGHTS = (0.2, 0.4, 0.4)  # neighbour mean, user mean, item mean
 
 
-def _history(candidates: DataFrame, reduced: DataFrame, user: str, item: str, stars: str,
-             hot_threshold: int | None) -> DataFrame:
+def candidate_histories(candidates: DataFrame, reduced: DataFrame, user: str = USER, item: str = ITEM,
+                        stars: str = STARS,
+                        hot_threshold: int | None = DEFAULT_HOT_THRESHOLD) -> DataFrame:
     """(user, item, other, stars) for every other item the user rated."""
     hist = reduced.select(user, F.col(item).alias(OTHER), F.col(stars).alias("stars"))
     hot = None if hot_threshold is None else hot_keys(reduced, user, hot_threshold)
@@ -38,7 +39,7 @@ def candidate_history(candidates: DataFrame, reduced: DataFrame,
     if similarities is None:
         similarities = item_pearson(reduced, user, item, stars)
     sims = similarities.select(item, OTHER, "similarity")
-    hist = _history(candidates, reduced, user, item, stars, hot_threshold)
+    hist = candidate_histories(candidates, reduced, user, item, stars, hot_threshold)
     return (hist.join(sims, [item, OTHER], "left")
             .select(user, item, OTHER, "stars",
                     F.coalesce(F.col("similarity"), F.lit(0.0)).alias("similarity")))
@@ -56,7 +57,7 @@ def positive_neighbours(candidates: DataFrame, reduced: DataFrame,
     if positive_similarities is None:
         positive_similarities = item_pearson(reduced, user, item, stars, min_similarity=0.0)
     sims = positive_similarities.filter(F.col("similarity") > 0).select(item, OTHER, "similarity")
-    hist = _history(candidates, reduced, user, item, stars, hot_threshold)
+    hist = candidate_histories(candidates, reduced, user, item, stars, hot_threshold)
     return hist.join(sims, [item, OTHER], "inner").select(user, item, OTHER, "stars", "similarity")
 
 
@@ -70,8 +71,9 @@ def rank_neighbours(neighbours: DataFrame, k: int = DEFAULT_K, user: str = USER,
 
 def top_neighbours(candidates: DataFrame, reduced: DataFrame, k: int = DEFAULT_K,
                    user: str = USER, item: str = ITEM, stars: str = STARS,
-                   hot_threshold: int | None = DEFAULT_HOT_THRESHOLD) -> DataFrame:
-    pos = positive_neighbours(candidates, reduced, None, user, item, stars, hot_threshold)
+                   hot_threshold: int | None = DEFAULT_HOT_THRESHOLD,
+                   similarities: DataFrame | None = None) -> DataFrame:
+    pos = positive_neighbours(candidates, reduced, similarities, user, item, stars, hot_threshold)
     return rank_neighbours(pos, k, user, item)
 
 
@@ -91,8 +93,9 @@ def neighbour_mean(ranked: DataFrame, user: str = USER, item: str = ITEM) -> Dat
 
 def weighted_neighbour_mean(candidates: DataFrame, reduced: DataFrame, k: int = DEFAULT_K,
                             user: str = USER, item: str = ITEM, stars: str = STARS,
-                            hot_threshold: int | None = DEFAULT_HOT_THRESHOLD) -> DataFrame:
-    ranked = top_neighbours(candidates, reduced, k, user, item, stars, hot_threshold)
+                            hot_threshold: int | None = DEFAULT_HOT_THRESHOLD,
+                            similarities: DataFrame | None = None) -> DataFrame:
+    ranked = top_neighbours(candidates, reduced, k, user, item, stars, hot_threshold, similarities)
     return neighbour_mean(ranked, user, item)
 
 
@@ -100,13 +103,18 @@ def cf_components(candidates: DataFrame, reduced: DataFrame, k: int = DEFAULT_K,
                   user: str = USER, item: str = ITEM, stars: str = STARS,
                   hot_threshold: int | None = DEFAULT_HOT_THRESHOLD,
                   fallback: float = FALLBACK_RATING,
-                  weights: tuple[float, float, float] = CF_WEIGHTS) -> DataFrame:
-    """Per candidate: user mean, item mean, neighbour mean and the CF score."""
+                  weights: tuple[float, float, float] = CF_WEIGHTS,
+                  similarities: DataFrame | None = None) -> DataFrame:
+    """Per candidate: user mean, item mean, neighbour mean and the CF score.
+
+    `similarities` are computed from `reduced` unless the caller has them.
+    """
     from starcast.functions.scoring import cf_score
 
     user_means = reduced.groupBy(user).agg(F.avg(stars).alias("user_mean"))
     item_means = reduced.groupBy(item).agg(F.avg(stars).alias("item_mean"))
-    nm = weighted_neighbour_mean(candidates, reduced, k, user, item, stars, hot_threshold).select(user, item, "neighbour_mean")
+    nm = weighted_neighbour_mean(candidates, reduced, k, user, item, stars, hot_threshold,
+                                 similarities).select(user, item, "neighbour_mean")
     joined = (candidates.select(user, item)
               .join(user_means, user, "left")
               .join(item_means, item, "left")
@@ -120,7 +128,9 @@ def item_cf_predict(candidates: DataFrame, reduced: DataFrame, k: int = DEFAULT_
                     user: str = USER, item: str = ITEM, stars: str = STARS,
                     hot_threshold: int | None = DEFAULT_HOT_THRESHOLD,
                     fallback: float = FALLBACK_RATING,
-                    weights: tuple[float, float, float] = CF_WEIGHTS) -> DataFrame:
+                    weights: tuple[float, float, float] = CF_WEIGHTS,
+                    similarities: DataFrame | None = None) -> DataFrame:
     """(user, item, prediction): item-based CF with cold-start fallbacks."""
-    comps = cf_components(candidates, reduced, k, user, item, stars, hot_threshold, fallback, weights)
+    comps = cf_components(candidates, reduced, k, user, item, stars, hot_threshold, fallback, weights,
+                          similarities)
     return comps.select(user, item, F.col("cf").alias("prediction"))

@@ -24,8 +24,9 @@ OTHER = "other_business_id"
 BLOCK_ITEMS = 2_000
 
 
-def _pair_rows(reduced: DataFrame, user: str, item: str, stars: str, block_items: int) -> DataFrame:
-    """(user, item, other, x, y) for every unordered pair item < other.
+def pair_rows(reduced: DataFrame, user: str, item: str, stars: str, block_items: int) -> DataFrame:
+    """(user, _i, _j, x, y) for every unordered pair of items _i < _j of a user;
+    x and y are the values that column `stars` has for them.
 
     A history is cut into blocks of about `block_items` items by a hash, and
     the join key holds a pair of blocks, so no key makes more than about
@@ -47,7 +48,7 @@ def _pair_rows(reduced: DataFrame, user: str, item: str, stars: str, block_items
 def co_ratings(reduced: DataFrame, user: str = USER, item: str = ITEM, stars: str = STARS,
                block_items: int = BLOCK_ITEMS) -> DataFrame:
     """(item, other, user, x, y) for each user who rated both; both orders."""
-    pairs = _pair_rows(reduced, user, item, stars, block_items)
+    pairs = pair_rows(reduced, user, item, stars, block_items)
     forward = pairs.select(F.col("_i").alias(item), F.col("_j").alias(OTHER), user, "x", "y")
     backward = pairs.select(F.col("_j").alias(item), F.col("_i").alias(OTHER), user,
                             F.col("y").alias("x"), F.col("x").alias("y"))
@@ -57,7 +58,7 @@ def co_ratings(reduced: DataFrame, user: str = USER, item: str = ITEM, stars: st
 def common_raters(reduced: DataFrame, user: str = USER, item: str = ITEM,
                   block_items: int = BLOCK_ITEMS) -> DataFrame:
     """Per ordered pair with shared raters: the sorted raters and their number."""
-    pairs = _pair_rows(reduced.withColumn("_s", F.lit(0.0)), user, item, "_s", block_items)
+    pairs = pair_rows(reduced.withColumn("_s", F.lit(0.0)), user, item, "_s", block_items)
     once = pairs.groupBy("_i", "_j").agg(F.sort_array(F.collect_list(user)).alias("raters"))
     once = once.withColumn("n_common", F.size("raters").cast("bigint"))
     forward = once.select(F.col("_i").alias(item), F.col("_j").alias(OTHER), "raters", "n_common")
@@ -68,7 +69,7 @@ def common_raters(reduced: DataFrame, user: str = USER, item: str = ITEM,
 def pair_sums(reduced: DataFrame, user: str = USER, item: str = ITEM, stars: str = STARS,
               block_items: int = BLOCK_ITEMS) -> DataFrame:
     """(i, j, n, Sx, Sy, Sxx, Syy, Sxy) per unordered pair i < j."""
-    pairs = _pair_rows(reduced, user, item, stars, block_items)
+    pairs = pair_rows(reduced, user, item, stars, block_items)
     x, y = F.col("x"), F.col("y")
     return pairs.groupBy("_i", "_j").agg(
         F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(y).alias("sy"),
