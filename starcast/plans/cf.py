@@ -37,7 +37,7 @@ history AS (
   LEFT JOIN sims s ON s.i = c.business_id AND s.j = r.business_id)"""
 
 
-def _ranked_sql(k: int) -> str:
+def ranked_sql(k: int) -> str:
     return f"""
 ranked AS (
   SELECT * FROM (
@@ -79,7 +79,7 @@ def cf_sql(k: int = N.DEFAULT_K, reduced_sql: str = REDUCED_RATINGS_SQL,
            *extra: str) -> str:
     """The CTE chain that ends in `cf` (user, item, means, neighbour mean, cf)."""
     return with_ctes(*extra, reduced_sql, CANDIDATES_SQL, SIMILARITY_SQL, HISTORY_SQL,
-                     _ranked_sql(k), NEIGHBOUR_MEAN_SQL, CF_SQL)
+                     ranked_sql(k), NEIGHBOUR_MEAN_SQL, CF_SQL)
 
 
 CO_RATINGS_SQL = with_ctes(REDUCED_RATINGS_SQL) + """
@@ -127,7 +127,7 @@ def positive_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_NEIGHBOURS_SQL = with_ctes(REDUCED_RATINGS_SQL, CANDIDATES_SQL, SIMILARITY_SQL, HISTORY_SQL,
-                               _ranked_sql(N.DEFAULT_K)) + "\nSELECT * FROM ranked"
+                               ranked_sql(N.DEFAULT_K)) + "\nSELECT * FROM ranked"
 
 
 def top_neighbours(spark: SparkSession, data_dir: str, k: int = N.DEFAULT_K) -> DataFrame:
@@ -137,11 +137,11 @@ def top_neighbours(spark: SparkSession, data_dir: str, k: int = N.DEFAULT_K) ->
 def top_neighbours_sql(k: int) -> str:
     """The top-neighbour SQL for another cut-off k."""
     return with_ctes(REDUCED_RATINGS_SQL, CANDIDATES_SQL, SIMILARITY_SQL, HISTORY_SQL,
-                     _ranked_sql(k)) + "\nSELECT * FROM ranked"
+                     ranked_sql(k)) + "\nSELECT * FROM ranked"
 
 
 WEIGHTED_NEIGHBOUR_MEAN_SQL = with_ctes(
-    REDUCED_RATINGS_SQL, CANDIDATES_SQL, SIMILARITY_SQL, HISTORY_SQL, _ranked_sql(N.DEFAULT_K),
+    REDUCED_RATINGS_SQL, CANDIDATES_SQL, SIMILARITY_SQL, HISTORY_SQL, ranked_sql(N.DEFAULT_K),
     NEIGHBOUR_MEAN_SQL) + "\nSELECT * FROM neighbour_means"
 
 

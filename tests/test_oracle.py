@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from starcast.plans import cf, evaluation, features, ingest, ratings
+from starcast.plans import cf, evaluation, features, ingest, ratings, recommend, streams
 
 QUERIES = [
     (ratings, "dedup_ratings"), (ratings, "union_ratings"), (ratings, "distinct_users"),
@@ -32,6 +32,7 @@ QUERIES = [
     (evaluation, "rmse"), (evaluation, "error_distribution"), (evaluation, "holdout_comparison"),
     (evaluation, "join_predictions"), (evaluation, "weighted_blend"),
     (ingest, "drop_header_rows"),
+    (recommend, "recommendation_job"), (recommend, "recommendation_report_job"),
 ]
 
 
@@ -63,3 +64,17 @@ def test_cf_prediction_is_bit_exact(spark, connections):
     got = {(r[0], r[1]): r[2] for r in cf.item_cf_predict(spark, data_dir).collect()}
     want = {(r[0], r[1]): r[2] for r in con.sql(cf.ITEM_CF_PREDICT_SQL).fetchall()}
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_backtest_matches_one_run_per_year(spark, connections, which):
+    data_dir, con = connections[which]
+    years = [row[0] for row in con.sql("SELECT DISTINCT year(rated_at) FROM train_reviews WHERE rated_at IS NOT NULL").fetchall()]
+    assert_same(evaluation.yearly_backtest_job(spark, data_dir), con,
+                " UNION ALL ".join(f"({evaluation.backtest_year_sql(year)})" for year in years))
+
+
+def test_refreshed_stream_equals_full_scoring(spark, connections):
+    data_dir, con = connections["odd"]
+    assert_same(streams.stream_cf_refresh(spark, data_dir), con, cf.ITEM_CF_PREDICT_SQL)
+    assert streams.cf_refresh_predictions(spark, data_dir).count() > 0
