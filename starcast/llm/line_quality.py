@@ -7,9 +7,12 @@ reject documents that lose most of their text that way.
 
 Copies must not count as many documents, or every line of a text with a
 thousand near copies would be taken for boilerplate and all its copies would be
-lost.  A document therefore counts by a sketch of its content: the least hash
-over its three-word windows, which copies and near copies mostly share.  A line
-is boilerplate only if its sketches reach the limit and are at least half as
+lost.  What tells them from unrelated pages is the text that is a document's
+own: three-word windows that few documents of the host hold.  From a sample of
+its windows, a document with enough text of its own counts by the least hash of
+that text, however much boilerplate surrounds it.  One with less is a near copy
+and counts by the least hash of what it shares, as the other copies do.  A line
+is boilerplate only if these sketches reach the limit and are at least half as
 many as its documents.
 """
 
@@ -26,6 +29,10 @@ LINE_DOCUMENTS = 10      # a line in at least so many distinct documents of a ho
 DEPLETED_SHARE = 0.5     # a document that loses more than this share of its text goes
 MIN_WORDS = 50
 REPEAT_PERCENT = 50
+SAMPLE_WINDOWS = 64      # windows with the least hashes that stand for a document
+# Own windows from which a document is no near copy.  Changing every 45th word
+# makes 7%, and a similarity of 0.8 between sets of five-word windows.
+OWN_PERCENT = 7
 
 # Working columns; the names are unlikely in a caller's table.
 HOST, KEY, BODY = "__line_host", "__line_text_md5", "__line_body"
@@ -47,7 +54,7 @@ def _repeated_words() -> Column:
 
 
 def _measured(texts: DataFrame) -> DataFrame:
-    """Adds MEASURES, the content `sketch` and `lines` to rows with a `body`."""
+    """Adds MEASURES, a `sample` of the windows and `lines` to rows with a `body`."""
     return (
         texts
         .withColumn("hashes", word_hashes(words(F.col("body"))))
@@ -57,7 +64,7 @@ def _measured(texts: DataFrame) -> DataFrame:
             "CASE WHEN size(array_distinct(grams)) < size(grams)"
             " THEN sort_array(transform(grams, (g, i) -> struct(g AS gram, i AS at))) END"))
         .withColumn("n_repeat_words", _repeated_words())
-        .withColumn("sketch", F.coalesce(F.array_min("grams"), F.lit(0).cast("long")))
+        .withColumn("sample", F.slice(F.sort_array(F.array_distinct("grams")), 1, SAMPLE_WINDOWS))
         .withColumn("word_chars", F.length(F.regexp_replace("body", r"[\x20\x09-\x0D]+", "")).cast("long"))
         .withColumn("n_symbols", F.regexp_count("body", F.lit(SYMBOLS)).cast("long"))
         .withColumn("written", F.filter(F.split("body", "\n", -1), lambda line: line.rlike(WORD)))
@@ -77,6 +84,24 @@ def _keyed(documents: DataFrame, text: str, host: str) -> DataFrame:
             .withColumn(BODY, whole(text)).withColumn(KEY, F.md5(BODY)))
 
 
+def _sketches(profile: DataFrame, line_documents: int) -> DataFrame:
+    """(host, text_md5, lines, sketch): `sketch` is alike for near copies only.
+
+    Windows that `line_documents` or more texts of a host hold are shared, all
+    others are a text's own.
+    """
+    texts = profile.select("host", "text_md5", "lines", F.xxhash64("host", "text_md5").alias("text"),
+                           F.transform("sample", lambda gram: F.xxhash64("host", gram)).alias("sample"))
+    held = texts.select("text", F.explode("sample").alias("gram"))
+    common = held.groupBy("gram").count().where(F.col("count") >= line_documents).select("gram")
+    shared = held.join(common, "gram").groupBy("text").agg(F.collect_list("gram").alias("shared"))
+    own = F.array_except("sample", F.coalesce("shared", F.array().cast("array<bigint>")))
+    return texts.join(shared, "text", "left").select(
+        "host", "text_md5", "lines",
+        F.coalesce(F.when(100 * F.size(own) >= OWN_PERCENT * F.size("sample"), F.array_min(own))
+                   .otherwise(F.array_min("shared")), F.lit(0).cast("long")).alias("sketch"))
+
+
 def document_rules(documents: DataFrame, text: str = "text", host: str = "source",
                    line_documents: int = LINE_DOCUMENTS,
                    depleted_share: float = DEPLETED_SHARE) -> DataFrame:
@@ -90,11 +115,11 @@ def document_rules(documents: DataFrame, text: str = "text", host: str = "source
     profile = materialize(
         _measured(_keyed(documents, text, host)
                   .select(F.col(HOST).alias("host"), F.col(BODY).alias("body"), F.col(KEY).alias("text_md5")))
-        .select("host", "text_md5", *MEASURES, "sketch", "lines")
+        .select("host", "text_md5", *MEASURES, "sample", "lines")
         .dropDuplicates(["host", "text_md5"]), "line-profile")
-    lines = profile.select("host", "text_md5", "sketch", F.inline("lines"))
+    lines = profile.select("host", "text_md5", F.inline("lines"))
     frequent = materialize(
-        lines.groupBy("host", "line", "sketch", "text_md5").count()
+        _sketches(profile, line_documents).select("host", "text_md5", "sketch", F.inline("lines")).groupBy("host", "line", "sketch", "text_md5").count()
         .groupBy("host", "line", "sketch").agg(F.count("*").alias("texts"))
         .groupBy("host", "line").agg(F.count("*").alias("sketches"), F.sum("texts").alias("texts"))
         .where((F.col("sketches") >= line_documents) & (2 * F.col("sketches") >= F.col("texts")))
@@ -108,7 +133,7 @@ def document_rules(documents: DataFrame, text: str = "text", host: str = "source
             .withColumn("removed_chars", F.coalesce("removed_chars", F.lit(0).cast("long")))
             .withColumn("base_failed", base_failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("removed_chars") <= depleted_share * chars))
-            .drop("lines", "sketch"))
+            .drop("lines", "sample"))
 
 
 def judge_documents(documents: DataFrame, text: str = "text", host: str = "source", into: str = "rules",

@@ -55,6 +55,22 @@ def test_boilerplate_goes_and_near_copies_stay(spark):
     assert line_quality.clean_documents(rows.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("shared_words", [60, 180, 540])
+@pytest.mark.parametrize("shared_lines", [1, 6])
+def test_pages_that_are_mostly_boilerplate(spark, shared_words, shared_lines):
+    """Half, three quarters and nine tenths of each page are shared, in one line or in several."""
+    size = shared_words // shared_lines
+    rows, lost = [], {}
+    for site in range(5):
+        shared = prose(1000 + site, shared_words)
+        boilerplate = [" ".join(shared[k:k + size]) for k in range(0, shared_words, size)]
+        lost[f"site{site}"] = {sum(map(len, boilerplate))}
+        rows += [(i, "\n".join([" ".join(prose(100 * site + i, 60)), *boilerplate]), f"site{site}") for i in range(60)]
+    judged = line_quality.document_rules(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    got = judged.groupBy("host").agg(F.collect_set("removed_chars").alias("removed")).collect()
+    assert {r.host: set(r.removed) for r in got} == lost
+
+
 def test_text_measures(spark):
     texts = [*ODD, "a b c a b c x\na b\na b\n\n# & <tag>", *[" ".join(prose(i, 40, 4)) for i in range(5)]]
     got = {r.doc_id: r.m for r in line_quality.judge_documents(documents(spark, texts).drop("rules"))
