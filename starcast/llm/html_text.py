@@ -1,11 +1,15 @@
 """Main text of web pages by two passes over their blocks.
 
-A page is cut into blocks at its block-level tags.  The first pass judges each
-block by itself: its place (inside a menu, footer, form, advert ... or inside
-the article), how much of it is link text, its length and its share of stop
-words.  Short blocks often stay undecided.  The second pass gives each of those
-the label of the nearest decided block, so that short lines within an article
-stay and those among menus go.
+A page is cut into blocks at its block-level tags.  The first pass adds up what
+speaks for and against each block: its place (inside a menu, footer, form,
+advert ... or inside the article), how much of it is link text, its length and
+its share of stop words.  Some short blocks stay undecided.  The second pass
+gives each of those the label of the nearest decided block, so that short lines
+within an article stay and those among menus go.
+
+A form, or an element with a name such as 'sidebar-left', may also wrap the whole
+page.  Elements around the article, or around the prose of a page without one,
+therefore say nothing against what they hold.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,7 +35,7 @@ OUTSIDE = frozenset("nav footer aside form menu dialog button header head".split
 ARTICLE = frozenset("article main".split())
 # Words in the class, id or role of an element that holds no article text.
 OUTSIDE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe"
+    r"(?:^|[\s_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe"
     r"|sidebar|side|nav|navbar|navigation|menu|breadcrumbs?|header|masthead|footer|comments?|replies|respond|disqus"
     r"|share|sharing|social|related|recommended|widget|login|search|pagination|pager|complementary|contentinfo)(?:$|[\s_-])", re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -45,27 +50,34 @@ STOP_WORDS = frozenset(
 MAX_LINK_SHARE = 0.5
 SHORT = 70          # characters; shorter blocks are undecided
 STOP_SHARE = 0.2    # of the words, from which a block reads like prose
+# What speaks for a block (above 0) and against it.
+IN_ARTICLE, OUTSIDE_ARTICLE, LINKS, PROSE, NO_PROSE = 3, -6, -3, 2, -2
 
 
-def blocks(page: str) -> Iterator[tuple[str, int, bool | None]]:
-    """(text, characters inside links, place) of each block.
+class Block(NamedTuple):
+    text: str
+    in_links: int                # characters inside links
+    article: bool                # inside <article> or <main>
+    marks: tuple[tuple[bool, int], ...]   # the elements around it that suggest no article text: (may wrap a page, number)
 
-    place is False inside an element without article text, True inside an
-    article, None elsewhere.  Tags without their end, and ends without their
-    start, are tolerated: an end tag closes the nearest open element of its
-    name and all within it.
+
+def blocks(page: str) -> Iterator[Block]:
+    """The blocks of a page, in order.
+
+    Tags without their end, and ends without their start, are tolerated: an end
+    tag closes the nearest open element of its name and all within it.
     """
     parts: list[str] = []
     in_links = at = 0
-    stack: list[tuple[str, bool | None]] = []
-    place = lambda: stack[-1][1] if stack else None
+    stack: list[tuple[str, bool, tuple]] = []
+    place = lambda: stack[-1][1:] if stack else (False, ())
     links = 0
 
-    def close() -> Iterator[tuple[str, int, bool | None]]:
+    def close() -> Iterator[Block]:
         nonlocal parts, in_links
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            yield text, in_links, place()
+            yield Block(text, in_links, *place())
         parts, in_links = [], 0
 
     while at < len(page):
@@ -94,31 +106,46 @@ def blocks(page: str) -> Iterator[tuple[str, int, bool | None]]:
             at = end.end() if end else len(page)
         elif name not in VOID and name not in INLINE and name != "p" and not tag[3].endswith("/"):
             names = " ".join(a or b or c for a, b, c in NAMES.findall(tag[3]))
-            now = place()
-            if name in OUTSIDE and not (name == "header" and now) or OUTSIDE_NAME.search(names) or HIDDEN.search(tag[3]):
-                now = False if name not in ("body", "html") else now
-            elif name in ARTICLE and now is None:
-                now = True
-            stack.append((name, now))
+            article, marks = place()
+            tagged = name in OUTSIDE and not (name == "header" and article) or bool(HIDDEN.search(tag[3]))
+            if (tagged or OUTSIDE_NAME.search(names)) and name not in ("body", "html"):
+                marks = (*marks, (not tagged or name == "form", at))
+            stack.append((name, article or name in ARTICLE, marks))
     yield from close()
 
 
-def judge(text: str, in_links: int, place: bool | None) -> bool | None:
-    """Whether a block is article text; None if it is too short to tell."""
-    if place is not None:
-        return place
-    if in_links > MAX_LINK_SHARE * len(text):
-        return False
-    if len(text) < SHORT:
-        return None
-    words = text.lower().split()
-    return sum(word.strip(".,;:!?") in STOP_WORDS for word in words) >= STOP_SHARE * len(words)
+def evidence(block: Block) -> int:
+    """What the text of a block says by itself; 0 if it is too short to tell."""
+    linked = block.in_links > MAX_LINK_SHARE * len(block.text)
+    if len(block.text) < SHORT:
+        return LINKS if linked else 0
+    words = block.text.lower().split()
+    prose = sum(word.strip(".,;:!?") in STOP_WORDS for word in words) >= STOP_SHARE * len(words)
+    return LINKS + NO_PROSE if linked else PROSE if prose else NO_PROSE
+
+
+def wrappers(found: list[Block], scores: list[int]) -> set[tuple[bool, int]]:
+    """The marked elements around the page's article, or around its prose if it has none."""
+    # Outside menus, footers and the like if possible, then with the fewest marks.
+    held = [(sum(not wraps for wraps, _ in block.marks), not block.article, len(block.marks), k)
+            for k, (block, score) in enumerate(zip(found, scores))
+            if block.article and score >= NO_PROSE or score > 0 and all(wraps for wraps, _ in block.marks)]
+    return set(found[min(held)[-1]].marks) if held else set()
+
+
+def judge(found: list[Block]) -> list[bool | None]:
+    """Whether each block is article text; None where nothing tips the scales."""
+    scores = [evidence(block) for block in found]
+    around = wrappers(found, scores)
+    totals = [score + (OUTSIDE_ARTICLE if set(block.marks) - around else IN_ARTICLE if block.article else 0)
+              for block, score in zip(found, scores)]
+    return [total > 0 if total else None for total in totals]
 
 
 def main_text(page: str) -> str:
     """The article's blocks in page order, joined by one space; '' if there are none."""
     found = list(blocks(page))
-    labels = [judge(*block) for block in found]
+    labels = judge(found)
     far = len(found)
     # Distance to the nearest block of either label; a tie keeps the block, as
     # headings and last lines stand between the article and what surrounds it.

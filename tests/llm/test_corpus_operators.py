@@ -257,6 +257,25 @@ def test_main_text_of_a_page_without_article_tag():
     assert html_text.main_text("<article>Hi <i>t</i>here<p>you</article><footer>bye") == "Hi there you"
 
 
+@pytest.mark.parametrize("start, end", [
+    ("<form action=x>", "</form>"), ('<div class="content no-sidebar">', "</div>"), ("<div class=has-sidebar>", "</div>"),
+    ('<div class="page sidebar-left">', "</div>"), ("<form><div id=nav-open>", "</div></form>")])
+def test_main_text_inside_a_wrapper(start, end):
+    story = "It was the best that he had to say of the town, and it was not much for a man of his age."
+    menu = "<nav><a href=x>Home</a></nav>"
+    advert = f"<div class=ad>{story} Buy it.</div>"
+    for open_tag, close_tag in (("<article>", "</article>"), ("<main>", "</main>"), ("<div>", "</div>")):
+        page = f"{start}{menu}{open_tag}<h1>Title</h1><p>{story}</p>{close_tag}{advert}{end}<footer>us</footer>"
+        assert html_text.main_text(page) == f"Title {story}"
+
+
+def test_link_lists_inside_an_article_go():
+    story = "It was the best that he had to say of the town, and it was not much for a man of his age."
+    links = "".join(f"<a href=x{i}>Another story {i}</a> " for i in range(9))
+    related = f"<div class=related><article><p>{story} Read on.</p></article></div>"
+    assert html_text.main_text(f"<article><p>{story}</p><p>{links}</p><p>{story}</p></article>{related}") == f"{story} {story}"
+
+
 def test_pages_keep_their_columns(spark):
     rows = spark.createDataFrame([(1, None, "a"), (2, "<article>x</article>", "b")], "page_id long, html string, url string")
     assert {tuple(r) for r in html_text.extract_text(rows).select("page_id", "url", "text").collect()} == {(1, "a", ""), (2, "b", "x")}
