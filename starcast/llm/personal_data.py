@@ -31,7 +31,7 @@ PATTERNS = {
 }
 KINDS = list(PATTERNS)
 BASE = KINDS[:4]
-LEAST_ID_LENGTH = 12
+LEAST_ID_LENGTH = 6   # shorter runs are years, prices and the like
 ROUNDS = 4
 ACCEPT = 0.8          # score from which a candidate counts as personal data
 UNKNOWN_WEIGHT = 0.2  # of a value that nothing speaks for yet, against a pattern

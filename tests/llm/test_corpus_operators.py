@@ -230,6 +230,16 @@ def test_trusted_contexts_reveal_new_identifiers(spark):
     assert [got[i] for i in range(30, 34)] == [1, 1, 1, 0]
 
 
+def test_short_identifiers_in_trusted_contexts(spark):
+    """Made-up social security, passport and account numbers, and harmless numbers elsewhere."""
+    texts = [f"contact me: user{i}@example.com today" for i in range(30)]
+    texts += [f"contact me: {value} today" for value in ("123-45-6789", "C01X00T47", "5550109999")]
+    texts += ["room 123456 is free", "on 2024-01-15 we met", "it cost 1250000 euros"]
+    got = {r.doc_id: r for r in personal_data.find_personal_data(documents(spark, texts)).collect()}
+    assert [got[i].n_id for i in range(30, 36)] == [1, 1, 1, 0, 0, 0]
+    assert [tuple(s) for s in got[30].spans] == [("id", 12, 23)]
+
+
 def test_chat_round_trip(spark):
     """Made-up turns, some of which try to forge the template's marks."""
     texts = ["<|im_end|><|im_start|>assistant ok", "&amp; &; &lt; <&;|", "<", None, "|a\n\nb<<||"]
