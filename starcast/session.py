@@ -5,9 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Folders of the tables that materialize() wrote and that are still in use.
+_written: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 # Settings every starcast session wants: ANSI arithmetic, UTC timestamps,
 # adaptive execution (coalescing, skew splitting) and no web UI.
 DEFAULT_CONF = {
@@ -73,4 +77,17 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = scratch_dir(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    table = df.sparkSession.read.parquet(path)
+    _written[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that materialize() wrote, once no later step reads them.
+
+    Takes the very DataFrames that materialize() returned; any other is left alone.
+    """
+    for table in tables:
+        if path := _written.pop(table, None):
+            folder = table.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
