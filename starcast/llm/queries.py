@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm import (
     chat_format,
+    column_blocks,
     decontaminate,
     html_text,
     lattice_lm,
@@ -17,7 +18,9 @@ from starcast.llm import (
     ngram_join,
     personal_data,
     shard_tree,
+    suffix_repeats,
     toxic_segments,
+    whitening,
 )
 
 
@@ -101,3 +104,25 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every page."""
     return (html_text.extract_text(_table(spark, sf_dir, "pages"))
             .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars")))
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cluster of every embedding after three rounds of k-means with 16 centroids."""
+    found = column_blocks.cluster_vectors(_table(spark, sf_dir, "embeddings"))
+    written = F.array_join(F.transform("clustering.centroid", lambda x: x.cast("string")), ",")
+    return found.select("vec_id", *[f"clustering.{c}" for c in ("cluster", "distance", "cluster_inertia", "inertia")],
+                        F.sha2(written.cast("binary"), 256).alias("centroid_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's whitened value along each leading component, one row per component."""
+    found = whitening.whiten_vectors(_table(spark, sf_dir, "embeddings"))
+    return (found.select("vec_id", "whitening", F.posexplode("whitening.whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), "whitening.n", "whitening.deviation", "whitened",
+                    F.col("whitening.explained")[F.col("at")].alias("explained"), "whitening.identity_error"))
+
+
+def texts_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document stands elsewhere too, and a digest of the rest."""
+    return suffix_repeats.remove_repeats(_table(spark, sf_dir, "documents")).select(
+        "doc_id", *[f"rest.{c}" for c in ("n_bytes", "n_removed", "n_spans", "kept_sha256")])
