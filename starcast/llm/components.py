@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.session import materialize
+from starcast.session import discard, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -13,7 +13,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Every round a node takes the least root among its neighbours and then its
     root's root, which halves long chains.  A round is written to the shared
-    folder before the next one reads it.  No edges give no rows.
+    folder before the next one reads it, and then replaces it.  No edges give no rows.
     """
     edges = edges.where("a <> b")
     both = materialize(edges.select("a", "b").union(edges.select("b", "a")).distinct(), "graph-edges")
@@ -24,8 +24,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 .groupBy(F.col("a").alias("id")).agg(F.min("root").alias("near")))
         hooked = roots.join(near, "id").select("id", F.col("root").alias("old"), F.least("root", "near").alias("root"))
         above = roots.select(F.col("id").alias("root"), F.col("root").alias("above"))
-        roots = materialize(hooked.join(above, "root")
+        last, roots = roots, materialize(hooked.join(above, "root")
                             .select("id", "old", F.least("root", "above").alias("root")), "graph-roots")
+        discard(last)
         if roots.where("old <> root").isEmpty():
+            discard(both)
             return roots.select("id", "root")
-        roots = roots.select("id", "root")

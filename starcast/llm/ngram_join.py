@@ -22,19 +22,21 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.components import connected_components
 from starcast.llm.text import whole
-from starcast.session import materialize
+from starcast.session import discard, materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.999
 MAX_HASHES = 256
-BLOCK_TEXTS = 256
+BLOCK_TEXTS = 1000       # texts, and characters of text, that are compared as one block
+BLOCK_CHARS = 8_000_000
 
 
 def choose_bands(similarity: float = SIMILARITY, recall: float = RECALL,
@@ -96,8 +98,9 @@ def _minhash_bands(batches: Iterator[pa.RecordBatch], bands: int, rows: int, siz
             found.append([xxhash.xxh64_intdigest(band.tobytes(), seed=k) - 2 ** 63
                           for k, band in enumerate(least.reshape(bands, rows))])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("text_md5"), pa.array(found, pa.list_(pa.int64()))],
-            ["doc_id", "text_md5", "bands"])
+            [batch.column("doc_id"), batch.column("text_md5"), pc.utf8_length(batch.column("text")).cast(pa.int64()),
+             pa.array(found, pa.list_(pa.int64()))],
+            ["doc_id", "text_md5", "chars", "bands"])
 
 
 def _compare(rows: pd.DataFrame, similarity: float, size: int) -> pd.DataFrame:
@@ -143,45 +146,43 @@ def _compare(rows: pd.DataFrame, similarity: float, size: int) -> pd.DataFrame:
     return pd.concat(out)
 
 
-def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text",
-                    similarity: float = SIMILARITY, recall: float = RECALL,
-                    shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(key, class_id, n_links, n_copies) of every document.
+def _classes(documents: DataFrame, key: str, text: str, similarity: float, recall: float, shingle_words: int) -> DataFrame:
+    """(doc_id, text_md5, class_id, class_text, n_links, copies) of every document.
 
-    class_id is the least key among the documents that chains of similar texts
-    connect; n_links counts the other documents whose Jaccard similarity is at
-    least `similarity`, n_copies those with the very same text, itself
-    included.  Null texts count as empty; texts without words are linked to
-    nothing but are copies of each other.  An empty table gives no rows.
+    class_id and class_text are the key and the text_md5 of the first document of
+    the class, by key with nulls last and then by text_md5.
     """
     bands, rows = choose_bands(similarity, recall)
     texts = documents.select(F.col(key).alias("doc_id"), whole(text).alias("text")).withColumn("text_md5", F.md5("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     signed = materialize(texts.mapInArrow(
         lambda batches: _minhash_bands(batches, bands, rows, shingle_words),
-        f"doc_id {id_type}, text_md5 string, bands array<bigint>"), "minhash-bands")
+        f"doc_id {id_type}, text_md5 string, chars bigint, bands array<bigint>"), "minhash-bands")
     copies = materialize(signed.groupBy("text_md5").agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "text-copies")
+        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("chars").alias("chars")), "text-copies")
 
-    # Buckets with two texts or more link their members to the least one.
+    # A bucket with two texts or more is known by its least text.  Each text and the
+    # least texts of its buckets, one per band, are linked to the smallest of them.
     placed = signed.select("text_md5", F.explode("bands").alias("bucket"))
-    buckets = materialize(
-        placed.groupBy("bucket").agg(F.min("text_md5").alias("a"), F.max("text_md5").alias("b"))
-        .where("a < b").select("bucket", "a"), "minhash-buckets")
-    groups = connected_components(placed.join(buckets, "bucket").select("a", F.col("text_md5").alias("b")))
+    buckets = (placed.groupBy("bucket").agg(F.min("text_md5").alias("least"), F.max("text_md5").alias("most"))
+               .where("least < most").select("bucket", "least"))
+    near = placed.join(buckets, "bucket").groupBy("text_md5").agg(F.collect_set("least").alias("near"))
+    edges = near.select(F.array_min("near").alias("a"), F.explode(F.array_union("near", F.array("text_md5"))).alias("b"))
+    groups = connected_components(edges)
 
     # Cut large groups into blocks; pack small ones together.
-    sizes = groups.groupBy("root").agg(F.count("*").alias("size"))
-    packs = groups.count() // BLOCK_TEXTS + 1
-    block = F.pmod(F.xxhash64("text_md5"), F.ceil(F.col("size") / BLOCK_TEXTS)).cast("int")
-    members = materialize(
-        groups.withColumnRenamed("id", "text_md5").join(sizes, "root").join(copies, "text_md5")
-        .select("text_md5", "copies", F.col("root").alias("candidates"), "size", block.alias("block")), "near-groups")
+    placed_texts = materialize(groups.withColumnRenamed("id", "text_md5").join(copies, "text_md5"), "near-texts")
+    blocks_of = lambda texts, chars: F.greatest(F.ceil(texts / BLOCK_TEXTS), F.ceil(chars / BLOCK_CHARS), F.lit(1))
+    sizes = placed_texts.groupBy("root").agg(blocks_of(F.count("*"), F.sum("chars")).cast("int").alias("blocks"))
+    packs = placed_texts.agg(blocks_of(F.count("*"), F.coalesce(F.sum("chars"), F.lit(0)))).head()[0]
+    members = materialize(placed_texts.join(sizes, "root").select(
+        "text_md5", "copies", F.col("root").alias("candidates"), "blocks",
+        F.pmod(F.xxhash64("text_md5"), "blocks").cast("int").alias("block")), "near-groups")
+    discard(placed_texts)
     bodies = (texts.select("text_md5", "text").join(members, "text_md5")
-              .groupBy("text_md5", "copies", "candidates", "size", "block").agg(F.first("text").alias("text")))
-    small = F.col("size") <= BLOCK_TEXTS
-    other = F.explode(F.expr("CASE WHEN size <= {0} THEN array(0) ELSE sequence(0, CAST(ceil(size / {0}) AS int) - 1) END"
-                             .format(BLOCK_TEXTS)))
+              .groupBy("text_md5", "copies", "candidates", "blocks", "block").agg(F.first("text").alias("text")))
+    small = F.col("blocks") == 1
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     units = (bodies.withColumn("other", other).select(
         "text_md5", "copies", "candidates", "text",
         F.when(small, F.pmod(F.xxhash64("candidates"), F.lit(packs)).cast("string"))
@@ -192,25 +193,47 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     compared = materialize(units.groupBy("unit", "low", "high").applyInPandas(
         lambda rows: _compare(rows, similarity, shingle_words),
         "text_md5 string, root string, linked_texts bigint, linked_documents bigint"), "near-links")
+    discard(members)
 
     classes = connected_components(compared.select(F.col("root").alias("a"), F.col("text_md5").alias("b")))
     first = (classes.join(copies, classes["id"] == copies["text_md5"])
-             .groupBy("root").agg(F.min("first_id").alias("class_id")))
+             .groupBy("root").agg(F.min(F.struct(F.col("first_id").isNull(), "first_id", "text_md5")).alias("first")))
     links = compared.groupBy("text_md5").agg(F.sum("linked_documents").alias("links"))
     found = materialize(
         copies.join(links, "text_md5", "left")
-        .join(classes.join(first, "root").select(F.col("id").alias("text_md5"), "class_id"), "text_md5", "left")
-        .select("text_md5", F.coalesce("class_id", "first_id").alias("class_id"), "copies",
+        .join(classes.join(first, "root").select(F.col("id").alias("text_md5"), "first"), "text_md5", "left")
+        .select("text_md5", F.when(F.col("first").isNull(), F.col("first_id")).otherwise(F.col("first.first_id")).alias("class_id"),
+                F.coalesce("first.text_md5", "text_md5").alias("class_text"), "copies",
                 (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "near-classes")
-    return (signed.select("doc_id", "text_md5").join(found, "text_md5")
-            .select(F.col("doc_id").alias(key), "class_id", "n_links", F.col("copies").alias("n_copies")))
+    discard(copies, compared)
+    return signed.select("doc_id", "text_md5").join(found, "text_md5")
+
+
+def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text",
+                    similarity: float = SIMILARITY, recall: float = RECALL,
+                    shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """(key, class_id, n_links, n_copies) of every document.
+
+    class_id is the least key among the documents that chains of similar texts
+    connect; n_links counts the other documents whose Jaccard similarity is at
+    least `similarity`, n_copies those with the very same text, itself
+    included.  Null texts count as empty; texts without words are linked to
+    nothing but are copies of each other.  An empty table gives no rows.
+    """
+    return _classes(documents, key, text, similarity, recall, shingle_words).select(
+        F.col("doc_id").alias(key), "class_id", "n_links", F.col("copies").alias("n_copies"))
 
 
-def keep_one_of_each(documents: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """The documents whose key is the least of their class, with all their columns.
+def keep_one_of_each(documents: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY,
+                     recall: float = RECALL, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """One document of each class, with all its columns.
 
-    Rows that share a key stay or go together; a null key is one such key.
+    It is the one with the least key, nulls last; of rows that share key and text
+    any one stays.
     """
-    kept = (near_duplicates(documents, key, text, **options)
-            .where(F.col(key).eqNullSafe(F.col("class_id"))).select(F.col(key).alias("__kept")))
-    return documents.join(kept, F.col(key).eqNullSafe(F.col("__kept")), "left_semi")
+    kept = (_classes(documents, key, text, similarity, recall, shingle_words)
+            .where(F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("text_md5") == F.col("class_text")))
+            .select(F.col("text_md5").alias("__text_md5"), F.col("doc_id").alias("__kept")).distinct())
+    return (documents.withColumn("__text_md5", F.md5(whole(text))).join(kept, "__text_md5")
+            .where(F.col(key).eqNullSafe(F.col("__kept")))
+            .dropDuplicates(["__text_md5"]).select(*documents.columns))

@@ -112,6 +112,22 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "BLOCK_TEXTS", 8)
     got = ngram_join.near_duplicates(documents(spark, texts)).collect()
     assert {(r.class_id, r.n_links) for r in got} == {(0, 39)}
+    monkeypatch.setattr(ngram_join, "BLOCK_TEXTS", 1000)
+    monkeypatch.setattr(ngram_join, "BLOCK_CHARS", 2000)
+    got = ngram_join.near_duplicates(documents(spark, texts)).collect()
+    assert {(r.class_id, r.n_links) for r in got} == {(0, 39)}
+
+
+def test_one_row_of_each_class_stays(spark):
+    """Repeated rows, one key for several texts, and null keys."""
+    a, b, c = (" ".join(prose(seed, 60)) for seed in (1, 2, 3))
+    keys = [(1, a), (1, a), (1, a + " end"), (2, a), (None, b), (None, b), (None, b + " end"), (1, c), (5, None), (4, "")]
+    rows = spark.createDataFrame([(k, t, i) for i, (k, t) in enumerate(keys)], "doc_id long, text string, text_md5 long")
+    kept = ngram_join.keep_one_of_each(rows)
+    assert kept.columns == ["doc_id", "text", "text_md5"]
+    got = sorted(kept.collect(), key=lambda r: r.text or "")
+    assert len(got) == 4 and [r.doc_id for r in got if not r.text] == [4]
+    assert {(r.doc_id, r.text.removesuffix(" end")) for r in got if r.text} == {(1, a), (None, b), (1, c)}
 
 
 def test_components_of_a_chain(spark):
