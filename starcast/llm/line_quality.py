@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.text import WORD, whole, windows, word_hashes, words
-from starcast.session import materialize
+from starcast.session import discard, materialize
 
 SYMBOLS = "[#*$%&|<>]"
 LINE_DOCUMENTS = 10      # a line in at least so many distinct documents of a host goes
@@ -75,8 +75,12 @@ def _measured(texts: DataFrame) -> DataFrame:
 
 
 def normal_line(line: Column) -> Column:
-    """Hash of a line, blind to case, digits and the white space around it."""
-    return F.xxhash64(F.regexp_replace(F.lower(line), r"[0-9]|^\s+|\s+$", ""))
+    """Hash of a line, blind to case and the white space around it, and to digits if it has letters.
+
+    "Page 3 of 10" is thus the same line on every page, while rows of numbers differ.
+    """
+    bare = F.regexp_replace(F.lower(line), r"^\s+|\s+$", "")
+    return F.xxhash64(F.when(line.rlike(r"\p{L}"), F.regexp_replace(bare, r"[0-9]", "")).otherwise(bare))
 
 
 def _keyed(documents: DataFrame, text: str, host: str) -> DataFrame:
@@ -84,22 +88,22 @@ def _keyed(documents: DataFrame, text: str, host: str) -> DataFrame:
             .withColumn(BODY, whole(text)).withColumn(KEY, F.md5(BODY)))
 
 
-def _sketches(profile: DataFrame, line_documents: int) -> DataFrame:
-    """(host, text_md5, lines, sketch): `sketch` is alike for near copies only.
+def _sketches(profile: DataFrame, asked: DataFrame, line_documents: int) -> DataFrame:
+    """(text, sketch) of the texts in `asked`: `sketch` is alike for near copies only.
 
     Windows that `line_documents` or more texts of a host hold are shared, all
     others are a text's own.
     """
-    texts = profile.select("host", "text_md5", "lines", F.xxhash64("host", "text_md5").alias("text"),
-                           F.transform("sample", lambda gram: F.xxhash64("host", gram)).alias("sample"))
-    held = texts.select("text", F.explode("sample").alias("gram"))
-    common = held.groupBy("gram").count().where(F.col("count") >= line_documents).select("gram")
-    shared = held.join(common, "gram").groupBy("text").agg(F.collect_list("gram").alias("shared"))
+    texts = profile.select("text", F.transform("sample", lambda gram: F.xxhash64("host", gram)).alias("sample"))
+    common = (texts.select(F.explode("sample").alias("gram")).groupBy("gram").count()
+              .where(F.col("count") >= line_documents).select("gram"))
+    asked = texts.join(asked, "text", "left_semi")
+    shared = (asked.select("text", F.explode("sample").alias("gram")).join(common, "gram")
+              .groupBy("text").agg(F.collect_list("gram").alias("shared")))
     own = F.array_except("sample", F.coalesce("shared", F.array().cast("array<bigint>")))
-    return texts.join(shared, "text", "left").select(
-        "host", "text_md5", "lines",
-        F.coalesce(F.when(100 * F.size(own) >= OWN_PERCENT * F.size("sample"), F.array_min(own))
-                   .otherwise(F.array_min("shared")), F.lit(0).cast("long")).alias("sketch"))
+    return asked.join(shared, "text", "left").select(
+        "text", F.coalesce(F.when(100 * F.size(own) >= OWN_PERCENT * F.size("sample"), F.array_min(own))
+                           .otherwise(F.array_min("shared")), F.lit(0).cast("long")).alias("sketch"))
 
 
 def document_rules(documents: DataFrame, text: str = "text", host: str = "source",
@@ -117,23 +121,29 @@ def document_rules(documents: DataFrame, text: str = "text", host: str = "source
                   .select(F.col(HOST).alias("host"), F.col(BODY).alias("body"), F.col(KEY).alias("text_md5")))
         .select("host", "text_md5", *MEASURES, "sample", "lines")
         .dropDuplicates(["host", "text_md5"]), "line-profile")
-    lines = profile.select("host", "text_md5", F.inline("lines"))
-    frequent = materialize(
-        _sketches(profile, line_documents).select("host", "text_md5", "sketch", F.inline("lines")).groupBy("host", "line", "sketch", "text_md5").count()
-        .groupBy("host", "line", "sketch").agg(F.count("*").alias("texts"))
-        .groupBy("host", "line").agg(F.count("*").alias("sketches"), F.sum("texts").alias("texts"))
-        .where((F.col("sketches") >= line_documents) & (2 * F.col("sketches") >= F.col("texts")))
-        .select("host", "line"), "frequent-lines")
-    removed = (lines.join(frequent, ["host", "line"]).groupBy("host", "text_md5")
-               .agg(F.sum("chars").alias("removed_chars"), F.collect_set("line").alias("removed_lines")))
+    profile = profile.withColumn("text", F.xxhash64("host", "text_md5"))
+    # Only lines in enough texts of a host can be boilerplate; the sketches tell which are.
+    lines = profile.select("text", "host", F.inline("lines")).withColumn("place", F.xxhash64("host", "line"))
+    often = (profile.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
+             .groupBy(F.xxhash64("host", "line").alias("place")).count()
+             .where(F.col("count") >= line_documents).select("place"))
+    recurring = materialize(lines.join(often, "place").groupBy("text", "place", "line")
+                            .agg(F.sum("chars").alias("chars")), "recurring-lines")
+    frequent = (recurring.join(_sketches(profile, recurring.select("text"), line_documents), "text")
+                .groupBy("place", "sketch").agg(F.count("*").alias("texts"))
+                .groupBy("place").agg(F.count("*").alias("sketches"), F.sum("texts").alias("texts"))
+                .where((F.col("sketches") >= line_documents) & (2 * F.col("sketches") >= F.col("texts"))).select("place"))
+    removed = materialize(recurring.join(frequent, "place").groupBy("text").agg(
+        F.sum("chars").alias("removed_chars"), F.collect_set("line").alias("removed_lines")), "removed-lines")
+    discard(recurring)
     base_failed = ((F.col("n_words") < MIN_WORDS)
                    | (100 * F.col("n_repeat_words") > REPEAT_PERCENT * F.col("n_words")))
     chars = F.aggregate("lines", F.lit(0).cast("long"), lambda total, x: total + x["chars"])
-    return (profile.join(removed, ["host", "text_md5"], "left")
+    return (profile.select("text", "host", "text_md5", *MEASURES, chars.alias("chars")).join(removed, "text", "left")
             .withColumn("removed_chars", F.coalesce("removed_chars", F.lit(0).cast("long")))
             .withColumn("base_failed", base_failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("removed_chars") <= depleted_share * chars))
-            .drop("lines", "sample"))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("removed_chars") <= depleted_share * F.col("chars")))
+            .drop("text", "chars"))
 
 
 def judge_documents(documents: DataFrame, text: str = "text", host: str = "source", into: str = "rules",
