@@ -10,11 +10,17 @@ Vectors are cut into blocks of neighbouring dimensions.  In each round
 
 Components are whole numbers, so sums don't depend on how rows are dealt out.
 Equal vectors are one row with a count, so a vector with many copies makes no
-task longer.  What is broadcast is the centroids: clusters x dimensions numbers.
+task longer.  What is sent to all tasks is the centroids: clusters x dimensions
+numbers.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,13 +44,30 @@ def finite(vector: Column) -> Column:
         ~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))), F.lit(False))), F.lit(False))
 
 
+def squared_distances(x: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Exact squared distance of each row of `x` to each of `centroids`, all whole numbers."""
+    if max(np.abs(x).max(initial=0), np.abs(centroids).max(initial=0)) < 1 << 20:
+        x, centroids = x.astype(float), centroids.astype(float)  # still exact, and much faster
+    return ((x * x).sum(axis=1)[:, None] - 2 * (x @ centroids.T) + (centroids * centroids).sum(axis=1)).astype(np.int64)
+
+
 def _parts(blocks: DataFrame, centroids: DataFrame, clusters: int) -> DataFrame:
     """(id, d0, d1, ...): squared distance of each vector to each centroid, added up over the blocks."""
-    slices = centroids.groupBy("block").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("cluster", "means"))), lambda c: c["means"]).alias("slices"))
-    part = F.transform("slices", lambda means: F.aggregate(
-        F.zip_with("part", means, lambda x, m: (x - m) * (x - m)), F.lit(0).cast("long"), lambda total, d: total + d))
-    return (blocks.join(F.broadcast(slices), "block").select("id", part.alias("parts"))
+    rows = centroids.orderBy("block", "cluster").collect()
+    slices = {block: np.array([row.means for row in own]) for block, own in groupby(rows, lambda row: row.block)}
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = batch.column("block").to_numpy()
+            for own in np.unique(block):
+                there = pa.array(np.flatnonzero(block == own))
+                x = batch.column("part").take(there).flatten().to_numpy().reshape(len(there), -1)
+                parts = squared_distances(x, slices[own])
+                starts = pa.array(np.arange(0, parts.size + 1, clusters, np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").take(there), pa.ListArray.from_arrays(starts, pa.array(parts.ravel()))], ["id", "parts"])
+
+    return (blocks.select("block", "id", "part").mapInArrow(compare, "id string, parts array<bigint>")
             .groupBy("id").agg(*[F.sum(F.col("parts")[k]).alias(f"d{k}") for k in range(clusters)]))
 
 

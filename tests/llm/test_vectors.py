@@ -55,6 +55,12 @@ def test_clusters_equal_plain_lloyd(spark, block):
         assert row.inertia == distances.sum() and row.cluster_inertia == distances[nearest == nearest[i]].sum()
 
 
+def test_distances_of_large_components_are_exact():
+    x, centroids = np.array([[column_blocks.LARGEST] * 16, [3] * 16]), np.array([[-column_blocks.LARGEST] * 16, [5] * 16])
+    expected = [[sum((int(a) - int(b)) ** 2 for a, b in zip(row, c)) for c in centroids] for row in x]
+    assert column_blocks.squared_distances(x, centroids).tolist() == expected
+
+
 def test_few_or_no_vectors_make_few_or_no_clusters(spark):
     few = column_blocks.cluster_vectors(table(spark, made_up_vectors()[:3])).select("clustering.cluster", "clustering.distance")
     assert sorted(map(tuple, few.collect())) == [(0, 0), (1, 0), (2, 0)]
