@@ -20,11 +20,12 @@ from starcast.llm.text import whole
 from starcast.session import materialize
 
 # The look-behinds keep a search from starting anew at each character of a long
-# run; \G allows a match right after the last one.
+# run; \G allows a match right after the last one.  Possessive groups (++) take
+# a run of any length without filling the stack.
 PATTERNS = {
-    "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++",
     "ip": r"(?:(?<![0-9])|\G)[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
-    "card": r"[0-9]([\x20-]?[0-9])+",
+    "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     # Runs with at least three digits: candidates.
     "id": r"(?<![A-Za-z0-9_/+-])[A-Za-z_/+-]*+[0-9][A-Za-z_/+-]*+[0-9][A-Za-z_/+-]*+[0-9][A-Za-z0-9_/+-]*+",

@@ -85,7 +85,7 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["kind"] != "id")
     return found.select("doc_id", *[f"n_{kind}" for kind in personal_data.BASE],
                         F.sha2(written(base).cast("binary"), 256).alias("base_sha256"),
-                        written(F.col("spans")).alias("spans"), "n_id")
+                        written(F.col("spans")).alias("spans"), "n_id", F.size("spans").cast("long").alias("n_spans"))
 
 
 def conversation_texts(turns: DataFrame) -> DataFrame:

@@ -76,15 +76,18 @@ def shard_documents(documents: DataFrame, tree: Sequence[Shard], key: str = "doc
     """Each document's shard and its slot, gapless from 0 within the shard.
 
     Returns the key, the `carry` columns, size (UTF-8 bytes of the text plus
-    1), text_crc32, shard and slot.  Rows of one key share a shard; equal rows
+    1), text_crc32, shard and slot.  A carried column with one of these names comes
+    back as given_<name>.  Rows of one key share a shard; equal rows
     take neighbouring slots.  Slots follow (chunk, key), where a chunk is a
     hash range of keys: a shard of any size is numbered by many tasks, each
     over about ROWS_PER_CHUNK rows.  An empty table gives no rows.
     """
     chunks = documents.count() // (ROWS_PER_CHUNK * len(tree)) + 1
     body = whole(text)
+    own = ("size", "text_crc32", "shard", "slot")
+    carried = {c: f"given_{c}" if c in own else c for c in carry}
     placed = documents.select(
-        F.col(key), *carry, (F.octet_length(body).cast("long") + 1).alias("size"),
+        F.col(key), *[F.col(c).alias(name) for c, name in carried.items()], (F.octet_length(body).cast("long") + 1).alias("size"),
         F.crc32(body.cast("binary")).alias("text_crc32"),
         shard_of(F.col(key), tree).alias("shard"),
         F.pmod(F.xxhash64(F.lit("chunk"), F.col(key)), F.lit(chunks)).alias("__chunk"))
@@ -98,4 +101,4 @@ def shard_documents(documents: DataFrame, tree: Sequence[Shard], key: str = "doc
     return (placed.withColumn("__rank", F.row_number().over(order))
             .join(starts, ["shard", "__chunk"])
             .withColumn("slot", F.col("__start") + F.col("__rank") - 1)
-            .select(key, *carry, "size", "text_crc32", "shard", "slot"))
+            .select(key, *carried.values(), "size", "text_crc32", "shard", "slot"))

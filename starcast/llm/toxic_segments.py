@@ -73,20 +73,19 @@ def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     lower and the sum after it no higher than the candidate's own.
     """
     total = np.concatenate([[0.0], np.cumsum(scores)])
-    found: list[tuple[int, int, float, float]] = []  # start, end, sum before, sum after
+    # start, end, sum before, sum after, and the nearest earlier candidate with a lower sum before
+    found: list[tuple[int, int, float, float, int]] = []
     for at in np.flatnonzero(scores > 0):
         start, end, before, after = int(at), int(at) + 1, total[at], total[at + 1]
-        while found:
-            # Candidates whose sum before is no lower can never take in a later one.
-            k = len(found) - 1
-            while k >= 0 and found[k][2] >= before:
-                k -= 1
-            if k < 0 or found[k][3] >= after:
-                break
-            start, before = found[k][0], found[k][2]
+        k = len(found) - 1
+        while k >= 0 and found[k][2] >= before:
+            k = found[k][4]
+        while k >= 0 and found[k][3] < after:
+            start, _, before, _, lower = found[k]
             del found[k:]
-        found.append((start, end, before, after))
-    return [(start, end, float(after - before)) for start, end, before, after in found]
+            k = lower
+        found.append((start, end, before, after, k))
+    return [(start, end, float(after - before)) for start, end, before, after, _ in found]
 
 
 def _evidence(passages: list[tuple[int, int, float]], n_words: int, rate: float, spread: float) -> tuple[float, float]:

@@ -6,6 +6,7 @@ import itertools
 import math
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -71,6 +72,13 @@ def test_pages_that_are_mostly_boilerplate(spark, shared_words, shared_lines):
     assert {r.host: set(r.removed) for r in got} == lost
 
 
+def test_rows_of_numbers_are_not_one_line(spark):
+    numbers = [[str(random.Random(60 * i + k).randrange(10 ** 9)) for k in range(60)] for i in range(30)]
+    rows = documents(spark, ["\n".join([*own, f"Page {i} of 30"]) for i, own in enumerate(numbers)])
+    cleaned = {r.doc_id: r.text for r in line_quality.clean_documents(rows).collect()}
+    assert cleaned == {i: "\n".join(own) for i, own in enumerate(numbers)}
+
+
 def test_text_measures(spark):
     texts = [*ODD, "a b c a b c x\na b\na b\n\n# & <tag>", *[" ".join(prose(i, 40, 4)) for i in range(5)]]
     got = {r.doc_id: r.m for r in line_quality.judge_documents(documents(spark, texts).drop("rules"))
@@ -195,6 +203,12 @@ def test_a_new_shard_takes_rows_only_into_itself(spark):
         assert slots == list(range(len(slots)))
 
 
+def test_carried_columns_keep_their_values(spark):
+    rows = documents(spark, ["a", "bb"]).withColumn("size", F.lit("large")).withColumn("shard", F.lit("x"))
+    placed = shard_tree.shard_documents(rows, shard_tree.even_tree(3), carry=["text", "size", "shard"])
+    assert {(r.text, r.size, r.given_size, r.given_shard) for r in placed.collect()} == {("a", 2, "large", "x"), ("bb", 3, "large", "x")}
+
+
 def test_lattice_sums_over_all_segmentations():
     names = ["▁", "a", "b", "ab", "▁a", "▁ab", "ba"]
     hashes = np.array([lattice_lm._prefix_hashes(lattice_lm._codes([n], len(n)))[0, -1] for n in names], np.uint64)
@@ -219,6 +233,13 @@ def test_segments_are_maximal():
     assert toxic_segments.segments(np.array([])) == []
 
 
+def test_segments_of_scattered_gains_take_linear_time():
+    scores = np.tile([1.0, -1.001], 100_000)
+    started = time.perf_counter()
+    assert len(toxic_segments.segments(scores)) == 100_000
+    assert time.perf_counter() - started < 5
+
+
 def test_toxic_words_and_their_forms_are_found(spark):
     """Made-up insults: 'grolk' and its endings mark toxic texts."""
     texts = [" ".join([*prose(i, 60, 300), *([f"grolk{'abcdefgh'[i % 8]}"] * 2 if i % 4 == 0 else [])]) for i in range(800)]
@@ -239,6 +260,28 @@ def test_personal_data_spans(spark):
     assert len(got) == len(texts) and not any(got[i] for i in range(2, len(texts)))
 
 
+def test_fixed_kinds_equal_a_plain_search(spark):
+    """Made-up personal data, and runs of characters that could overflow a search."""
+    draw = random.Random(8)
+    pieces = ["a.b@c-d.ef", "x@y", "1.2.3.4", "300.1.1.1", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (202) 555-0143",
+              "+12", "1.2.3.4.5", "@", "..", "é", "12", " ", "\n", "-"]
+    texts = ["".join(draw.choices(pieces, k=40)) for _ in range(60)]
+    long = {"7" * 200_000: [], "a@b" + ".c" * 30_000: [("email", 0, 60_003)], "+1" + " 2" * 50_000: []}
+    texts += [None, *long]
+    luhn = lambda digits: sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(digits))) % 10 == 0
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(re.sub("[^0-9]", "", m)) <= 19 and luhn(re.sub("[^0-9]", "", m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(re.sub("[^0-9]", "", m)) <= 15)}
+    got = {r.doc_id: [tuple(s) for s in r.spans if s.kind != "id"]
+           for r in personal_data.find_personal_data(documents(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        expected = long[text] if text in long else [(kind, m.start(), m.end()) for kind, (pattern, valid) in rules.items()
+                    for m in re.finditer(pattern, text or "") if valid(m[0])]
+        assert got[i] == expected, (text or "")[:500]
+
+
 def test_trusted_contexts_reveal_new_identifiers(spark):
     texts = [f"contact me: user{i}@example.com today" for i in range(30)]
     texts += [f"contact me: 77ab{i}5cd99ef{i}0 today" for i in range(10, 13)] + ["release 2024build1234567 notes"]
