@@ -127,7 +127,7 @@ def test_partitioning_does_not_change_cf(spark, sf001):
 def test_no_join_key_holds_more_than_its_blocks(spark):
     """One user who rated 300 items, met in blocks of about 20."""
     rows = spark.range(300).selectExpr("'heavy' AS user_id", "concat('b', id) AS business_id", "1.0 + id % 5 AS stars")
-    pairs = S._pair_rows(rows, "user_id", "business_id", "stars", 20)
+    pairs = S.pair_rows(rows, "user_id", "business_id", "stars", 20)
     assert pairs.count() == pairs.select("_i", "_j").distinct().count() == 300 * 299 // 2
     blocks = rows.groupBy(F.pmod(F.xxhash64("business_id"), F.lit(15))).count()
     assert blocks.agg(F.max("count")).first()[0] < 3 * 20
