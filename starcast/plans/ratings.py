@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators import ratings as R
+from starcast.operators.shifts import level_shifts
 from starcast.sources.tables import read_table
 
 
@@ -136,3 +137,23 @@ FROM candidates c"""
 
 def cold_start_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.cold_start_status(candidates(spark, data_dir), _train(spark, data_dir))
+
+
+RATING_LEVEL_SHIFT_SQL = "WITH" + REDUCED_RATINGS_SQL + """,
+times AS (
+  SELECT business_id, rated_at, count(*) AS n, sum(stars) AS s FROM reduced WHERE rated_at IS NOT NULL GROUP BY ALL),
+sums AS (
+  SELECT business_id, rated_at, sum(n) OVER earlier AS n1, sum(s) OVER earlier AS s1,
+         sum(n) OVER whole - sum(n) OVER earlier AS n2, sum(s) OVER whole - sum(s) OVER earlier AS s2
+  FROM times WINDOW whole AS (PARTITION BY business_id),
+    earlier AS (PARTITION BY business_id ORDER BY rated_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+cuts AS (
+  SELECT *, round(n1 * n2 * pow(s1 / n1 - s2 / n2, 2) / (n1 + n2), 6) AS strength FROM sums WHERE n1 >= 10 AND n2 >= 10)
+SELECT business_id, rated_at AS shift_at, CAST(n1 AS BIGINT) AS n_before, CAST(n2 AS BIGINT) AS n_after,
+       s1 / n1 AS mean_before, s2 / n2 AS mean_after, strength
+FROM cuts QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY strength DESC, rated_at) = 1"""
+
+
+def rating_level_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moment at which each business's stars changed level most."""
+    return level_shifts(R.dedup_ratings(_train(spark, data_dir)))

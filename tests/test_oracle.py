@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from starcast.plans import cf, evaluation, features, ingest, ratings, recommend, streams
+from starcast.plans import cf, evaluation, features, ingest, jobs, places, ratings, recommend, streams
 
 QUERIES = [
     (ratings, "dedup_ratings"), (ratings, "union_ratings"), (ratings, "distinct_users"),
@@ -33,6 +33,8 @@ QUERIES = [
     (evaluation, "join_predictions"), (evaluation, "weighted_blend"),
     (ingest, "drop_header_rows"),
     (recommend, "recommendation_job"), (recommend, "recommendation_report_job"),
+    (jobs, "item_cf_job"), (jobs, "evaluation_report_job"),
+    (places, "nearest_rated_businesses"), (ratings, "rating_level_shift"),
 ]
 
 
