@@ -12,9 +12,9 @@ a prefix in a seeded hash order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starcast.llm.text import WORD, whole
@@ -69,6 +69,21 @@ def leaf_budgets(leaves: DataFrame, weights: DataFrame | None, budget_share: flo
     return leaves.join(given.withColumnRenamed("total", "budget").drop("root"), list(TREE))
 
 
+def weight_table(spark: SparkSession, weights: Mapping[tuple[str, str], float]) -> DataFrame:
+    """The target weights {(level, name): weight} as a table for `leaf_budgets`."""
+    rows = spark.range(1).select(F.explode(F.array(*[
+        F.struct(F.lit(level).alias("level"), F.lit(name).alias("name"), F.lit(float(weight)).alias("weight"))
+        for (level, name), weight in weights.items()])).alias("node"))
+    return rows.select("node.*")
+
+
+def tree_columns(domain: Column | None, lang: str, source: str) -> list[Column]:
+    """The TREE columns of a document; nulls count as ''."""
+    blank = lambda column: F.coalesce(column.cast("string"), F.lit(""))
+    domain = F.regexp_extract(blank(F.col(source)), r"^\p{L}*", 0) if domain is None else blank(domain)
+    return [domain.alias("domain"), blank(F.col(lang)).alias("lang"), blank(F.col(source)).alias("source")]
+
+
 def tokens_of(text: str) -> Column:
     return F.regexp_count(whole(text), F.lit(WORD)).cast("long")
 
@@ -85,11 +100,8 @@ def choose_epochs(documents: DataFrame, weights: DataFrame | None = None, key: s
     rows are taken or left as one.  The document in which the budget ends is
     taken.  A text without words costs nothing and comes with the first epoch.
     """
-    blank = lambda column: F.coalesce(column.cast("string"), F.lit(""))
-    domain = F.regexp_extract(blank(F.col(source)), r"^\p{L}*", 0) if domain is None else blank(domain)
     rows = materialize(documents.select(
-        F.col(key).alias("__key"), domain.alias("domain"), blank(F.col(lang)).alias("lang"),
-        blank(F.col(source)).alias("source"), tokens_of(text).alias("n_tokens")), "mix-rows")
+        F.col(key).alias("__key"), *tree_columns(domain, lang, source), tokens_of(text).alias("n_tokens")), "mix-rows")
     leaves = rows.groupBy(*TREE).agg(F.sum("n_tokens").alias("tokens"))
     budgets = leaf_budgets(leaves, weights, budget_share, max_epochs)
     # budget = whole epochs * tokens + rest
@@ -124,9 +136,15 @@ def choose_epochs(documents: DataFrame, weights: DataFrame | None = None, key: s
                     (F.col("whole") + F.greatest(F.coalesce(taken, F.lit(False)).cast("int"), first)).alias("epochs")))
 
 
-def mix_documents(documents: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """The chosen documents with all their columns, once for each epoch they are in."""
-    chosen = (choose_epochs(documents, key=key, **options).where("epochs > 0")
-              .select(F.col(key).alias("__chosen"), "epochs").dropDuplicates(["__chosen"]))
-    return (documents.join(chosen, F.col(key).eqNullSafe(F.col("__chosen")))
-            .withColumn("__epoch", F.explode(F.sequence(F.lit(1), "epochs"))).select(*documents.columns))
+def mix_documents(documents: DataFrame, key: str = "doc_id", domain: Column | None = None, lang: str = "lang",
+                  source: str = "source", **options) -> DataFrame:
+    """The chosen documents with all their columns, once for each epoch they are in.
+
+    Rows that share a key are judged by their own leaf of the tree.
+    """
+    chosen = (choose_epochs(documents, key=key, domain=domain, lang=lang, source=source, **options).where("epochs > 0")
+              .select(F.struct(*TREE).alias("__leaf"), F.col(key).alias("__chosen"), "epochs")
+              .groupBy("__leaf", "__chosen").agg(F.max("epochs").alias("__epochs")))
+    return (documents.withColumn("__own", F.struct(*tree_columns(domain, lang, source)))
+            .join(chosen, F.col(key).eqNullSafe(F.col("__chosen")) & (F.col("__own") == F.col("__leaf")))
+            .withColumn("__epoch", F.explode(F.sequence(F.lit(1), "__epochs"))).select(*documents.columns))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm import (
@@ -24,6 +24,15 @@ from starcast.llm import (
 )
 
 
+# Target weights of the training mix; all other nodes weigh 1.  The tables name no
+# domain, so a hash of the source's name stands for one of four.
+MIX_WEIGHTS = {("domain", "0"): 2.0, ("domain", "3"): 0.5, ("lang", "en"): 3.0, ("lang", "es"): 0.5, ("source", "src0"): 0.5}
+
+
+def mix_domain() -> Column:
+    return F.pmod(F.crc32(F.coalesce("source", F.lit("")).cast("binary")), F.lit(4))
+
+
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
@@ -35,8 +44,9 @@ def line_frequency(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Epochs of every document when languages, and sources within them, weigh the same."""
-    return mixing.choose_epochs(_table(spark, sf_dir, "documents"), budget_share=1.0, max_epochs=4)
+    """Epochs of every document when domains, languages and sources share the tokens by MIX_WEIGHTS."""
+    return mixing.choose_epochs(_table(spark, sf_dir, "documents"), mixing.weight_table(spark, MIX_WEIGHTS),
+                                domain=mix_domain(), budget_share=1.0, max_epochs=4)
 
 
 def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -190,6 +190,24 @@ def test_mix_meets_its_budget(spark):
     assert mixing.mix_documents(documents(spark, ODD), budget_share=1.0).count() == len(ODD)
 
 
+def test_rows_with_one_key_are_judged_by_their_own_source(spark):
+    rows = spark.createDataFrame([(None, "a b", "en", "good"), (None, "c d", "en", "bad"), (1, "e", None, None)],
+                                 "doc_id long, text string, lang string, source string")
+    kept = mixing.mix_documents(rows, weights=mixing.weight_table(spark, {("source", "bad"): 0.0}), domain=F.lit("d"), max_epochs=1)
+    assert sorted(r.text for r in kept.collect()) == ["a b", "e"]
+
+
+def test_short_domains_leave_their_tokens_to_others(spark):
+    """Source a1 can't fill its part; a2 takes the rest, and once domain a is full, b does."""
+    texts = [("w " * 10, "a1")] * 5 + [("w " * 10, "a2")] * 20 + [("w " * 10, "b1")] * 200
+    rows = spark.createDataFrame([(i, t, "en", s) for i, (t, s) in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    weights = mixing.weight_table(spark, {("domain", "a"): 3.0})
+    for share, expected in ((200 / 2250, {"a1": 50, "a2": 100, "b1": 50}), (1000 / 2250, {"a1": 50, "a2": 200, "b1": 750})):
+        chosen = mixing.choose_epochs(rows, weights, domain=F.substring("source", 1, 1), budget_share=share, max_epochs=1)
+        taken = chosen.groupBy("source").agg(F.sum(F.col("n_tokens") * F.col("epochs")).alias("n")).collect()
+        assert {r.source: r.n for r in taken} == expected
+
+
 def test_a_new_shard_takes_rows_only_into_itself(spark):
     tree = shard_tree.even_tree(8)
     rows = spark.range(20000).select(shard_tree.shard_of(F.col("id"), tree).alias("old"),
