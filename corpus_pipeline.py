@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm import decontaminate, line_quality, mixing, ngram_join, shard_tree
-from starcast.session import materialize
+from starcast.llm.queries import MIX_WEIGHTS, mix_domain
+from starcast.session import discard, materialize
 
 SHARDS = 8
 MIX_SHARE = 0.9
@@ -33,8 +34,9 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes MIX_SHARE of all tokens, evenly by language and source, each document at most once."""
-    return mixing.mix_documents(docs, budget_share=MIX_SHARE, max_epochs=1)
+    """Takes MIX_SHARE of all tokens by the target weights, each document at most once."""
+    return mixing.mix_documents(docs, weights=mixing.weight_table(spark, MIX_WEIGHTS), domain=mix_domain(),
+                                budget_share=MIX_SHARE, max_epochs=1)
 
 
 def sharding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,5 +58,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies the stages to `documents`; each result is written before the next stage reads it."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        given, docs = docs, materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        discard(given)
     return docs
