@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from starcast.llm.text import whole
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+TAG = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*+(?:\"[^\"]*\"|'[^']*')|[^>])*+)>", re.S)
 # Elements whose content is never text to read.
-SILENT = ("script", "style", "noscript", "template", "iframe", "svg", "math", "object", "canvas", "title", "textarea", "select")
+SILENT = ("script", "style", "noscript", "template", "iframe", "svg", "object", "canvas", "title", "textarea", "select")
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small"
                    " span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -57,6 +57,7 @@ IN_ARTICLE, OUTSIDE_ARTICLE, LINKS, PROSE, NO_PROSE = 3, -6, -3, 2, -2
 class Block(NamedTuple):
     text: str
     in_links: int                # characters inside links
+    listed: bool                 # several links, or part of a list
     article: bool                # inside <article> or <main>
     marks: tuple[tuple[bool, int], ...]   # the elements around it that suggest no article text: (may wrap a page, number)
 
@@ -68,17 +69,20 @@ def blocks(page: str) -> Iterator[Block]:
     tag closes the nearest open element of its name and all within it.
     """
     parts: list[str] = []
-    in_links = at = 0
+    in_links = at = n_links = 0
     stack: list[tuple[str, bool, tuple]] = []
+    paragraph: tuple = ()  # the mark of a <p>, which the next block ends
     place = lambda: stack[-1][1:] if stack else (False, ())
     links = 0
 
     def close() -> Iterator[Block]:
-        nonlocal parts, in_links
+        nonlocal parts, in_links, n_links, paragraph
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            yield Block(text, in_links, *place())
-        parts, in_links = [], 0
+            article, marks = place()
+            listed = n_links > 1 or any(name == "li" for name, *_ in stack)
+            yield Block(text, in_links, listed, article, (*marks, *paragraph))
+        parts, in_links, n_links, paragraph = [], 0, 0, ()
 
     while at < len(page):
         tag = TAG.search(page, at)
@@ -92,6 +96,7 @@ def blocks(page: str) -> Iterator[Block]:
             continue
         if name == "a":
             links = 0 if tag[1] else 1
+            n_links += links
         if name == "br":
             parts.append(" ")
         elif name not in INLINE:
@@ -104,8 +109,12 @@ def blocks(page: str) -> Iterator[Block]:
         elif name in SILENT:
             end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
-        elif name not in VOID and name not in INLINE and name != "p" and not tag[3].endswith("/"):
+        elif name not in VOID and name not in INLINE and not tag[3].endswith("/"):
             names = " ".join(a or b or c for a, b, c in NAMES.findall(tag[3]))
+            if name == "p":
+                if OUTSIDE_NAME.search(names) or HIDDEN.search(tag[3]):
+                    paragraph = ((False, at),)
+                continue
             article, marks = place()
             tagged = name in OUTSIDE and not (name == "header" and article) or bool(HIDDEN.search(tag[3]))
             if (tagged or OUTSIDE_NAME.search(names)) and name not in ("body", "html"):
@@ -114,14 +123,27 @@ def blocks(page: str) -> Iterator[Block]:
     yield from close()
 
 
-def evidence(block: Block) -> int:
-    """What the text of a block says by itself; 0 if it is too short to tell."""
-    linked = block.in_links > MAX_LINK_SHARE * len(block.text)
-    if len(block.text) < SHORT:
-        return LINKS if linked else 0
-    words = block.text.lower().split()
-    prose = sum(word.strip(".,;:!?") in STOP_WORDS for word in words) >= STOP_SHARE * len(words)
-    return LINKS + NO_PROSE if linked else PROSE if prose else NO_PROSE
+def is_linked(block: Block) -> bool:
+    """Whether a block is mostly link text; inside an article a single link may be a sentence of it."""
+    return block.in_links > MAX_LINK_SHARE * len(block.text) and (block.listed or not block.article)
+
+
+def has_stop_words(text: str) -> bool:
+    words = text.lower().split()
+    return sum(word.strip(".,;:!?") in STOP_WORDS for word in words) >= STOP_SHARE * len(words)
+
+
+def evidence(found: list[Block]) -> list[int]:
+    """What the text of each block says by itself; 0 if it is too short to tell.
+
+    Where no longer block has enough stop words, the page is in a language whose
+    stop words aren't known, and length and links alone decide.
+    """
+    prose = [len(block.text) >= SHORT and not is_linked(block) and has_stop_words(block.text) for block in found]
+    known = any(prose)
+    return [(0 if len(block.text) < SHORT else NO_PROSE) + LINKS if is_linked(block)
+            else 0 if len(block.text) < SHORT else PROSE if reads_well or not known else NO_PROSE
+            for block, reads_well in zip(found, prose)]
 
 
 def wrappers(found: list[Block], scores: list[int]) -> set[tuple[bool, int]]:
@@ -135,7 +157,7 @@ def wrappers(found: list[Block], scores: list[int]) -> set[tuple[bool, int]]:
 
 def judge(found: list[Block]) -> list[bool | None]:
     """Whether each block is article text; None where nothing tips the scales."""
-    scores = [evidence(block) for block in found]
+    scores = evidence(found)
     around = wrappers(found, scores)
     totals = [score + (OUTSIDE_ARTICLE if set(block.marks) - around else IN_ARTICLE if block.article else 0)
               for block, score in zip(found, scores)]

@@ -356,6 +356,29 @@ def test_main_text_inside_a_wrapper(start, end):
         assert html_text.main_text(page) == f"Title {story}"
 
 
+POLISH = "Wczoraj wieczorem mieszkańcy miasta zebrali się przed ratuszem, żeby porozmawiać z burmistrzem o nowej drodze."
+CHINESE = "昨天晚上，市民们聚集在市政厅前，与市长讨论新公路的建设计划。" * 4
+ENGLISH = "The people of the town met in front of the hall, and they talked with the mayor about the new road for hours."
+
+
+@pytest.mark.parametrize("text", [POLISH, CHINESE])
+def test_pages_in_languages_without_known_stop_words(text):
+    page = f"<ul><li><a href=1>Start</a><li><a href=2>Kontakt</a></ul><div><h1>Ratusz</h1><p>{text}<p>{text}</div><footer>{text}</footer>"
+    assert html_text.main_text(page) == f"Ratusz {text} {text}"
+
+
+@pytest.mark.parametrize("article", ["article", "div"])
+def test_marked_paragraphs_go_and_odd_quotes_do_no_harm(article):
+    page = (f'<{article}><p class="x"">{ENGLISH}<p class="advert">{ENGLISH} Buy now.<p class=\'cookie-notice\'>{ENGLISH} Accept?</p>'
+            f"<p title=it's>{ENGLISH}</p><p title='a > b'>{ENGLISH}</p></{article}>")
+    assert html_text.main_text(page) == " ".join([ENGLISH] * 3)
+
+
+def test_a_linked_sentence_and_formulas_of_an_article_stay():
+    page = f"<article><p>{ENGLISH}</p><p><a href=1>{ENGLISH}</a></p><p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p></article>"
+    assert html_text.main_text(page).split() == f"{ENGLISH} {ENGLISH} So x = 2 holds.".split()
+
+
 def test_link_lists_inside_an_article_go():
     story = "It was the best that he had to say of the town, and it was not much for a man of his age."
     links = "".join(f"<a href=x{i}>Another story {i}</a> " for i in range(9))
