@@ -131,3 +131,11 @@ def test_no_join_key_holds_more_than_its_blocks(spark):
     assert pairs.count() == pairs.select("_i", "_j").distinct().count() == 300 * 299 // 2
     blocks = rows.groupBy(F.pmod(F.xxhash64("business_id"), F.lit(15))).count()
     assert blocks.agg(F.max("count")).first()[0] < 3 * 20
+
+
+def test_only_the_latest_ratings_of_a_long_history_count(spark):
+    rows = spark.sql("""SELECT concat('u', u.id) AS user_id, concat('b', b.id) AS business_id, CAST(1 + (u.id * b.id) % 5 AS DOUBLE) AS stars,
+                        timestamp_seconds(b.id) AS rated_at FROM range(4) u CROSS JOIN range(6) b""")
+    capped = S.capped_history(rows, 3, rated_at="rated_at")
+    assert {r.business_id for r in capped.collect()} == {"b3", "b4", "b5"} and capped.count() == 12
+    assert S.item_pearson(capped).count() == 6

@@ -99,3 +99,14 @@ def test_error_bands_closed_on_the_left(spark):
                                   "user_id string, business_id string, stars double")
     got = {r["band"]: r["n"] for r in error_distribution(preds, truth).collect()}
     assert got == {"<1": 1, "1-2": 1, "2-3": 0, "3-4": 0, ">=4": 1}
+
+
+def test_years_are_those_of_utc_in_any_session(spark):
+    from starcast.plans.evaluation import utc_year
+
+    times = spark.sql("SELECT timestamp_seconds(s) AS t FROM VALUES (1230768000L), (1230767999L), (-1L) AS v(s)")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert sorted(r[0] for r in times.select(utc_year(times.t)).collect()) == [1969, 2008, 2009]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -117,6 +117,11 @@ def test_prediction_file_keeps_ids_exactly(spark):
     assert {tuple(r) for r in read_predictions_csv(spark, folder).collect()} == set(rows)
 
 
+def test_white_space_around_the_stars_is_allowed(spark):
+    lines = spark.createDataFrame([("a.csv", 1, "u,b,\t4.0 "), ("a.csv", 2, "u,c, 5\t")], "upload_file string, line_no long, line string")
+    assert {r.stars for r in CL.strict_ratings(lines).collect()} == {4.0, 5.0}
+
+
 def test_strict_reader_fails_on_malformed_line(spark, upload_lines):
     with pytest.raises(Exception, match="malformed rating line"):
         CL.strict_ratings(upload_lines).count()
