@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators import ratings as R
+from starcast.operators.past import past_features
+from starcast.operators.rings import rating_rings
 from starcast.operators.shifts import level_shifts
+from starcast.session import materialize, scratch_dir
 from starcast.sources.tables import read_table
 
 
@@ -157,3 +160,33 @@ FROM cuts QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY strength
 def rating_level_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moment at which each business's stars changed level most."""
     return level_shifts(R.dedup_ratings(_train(spark, data_dir)))
+
+
+def shared_rating_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who keep rating the same businesses in the same days, as bought or arranged ratings do."""
+    return rating_rings(materialize(R.dedup_ratings(_train(spark, data_dir)), "reduced-ratings"))
+
+
+PAST_FEATURES_JOB_SQL = """
+WITH given AS (
+  SELECT 'train' AS source, user_id, business_id, stars, rated_at FROM train_reviews
+  UNION ALL SELECT 'val', user_id, business_id, stars, rated_at FROM val_reviews),
+moments AS (SELECT DISTINCT user_id, business_id, rated_at FROM given),
+by_user AS (
+  SELECT m.user_id, m.business_id, m.rated_at, count(*) AS n, avg(t.stars) AS mean FROM moments m
+  JOIN train_reviews t ON t.user_id = m.user_id AND t.business_id <> m.business_id AND t.rated_at < m.rated_at GROUP BY ALL),
+by_business AS (
+  SELECT m.user_id, m.business_id, m.rated_at, count(*) AS n, avg(t.stars) AS mean FROM moments m
+  JOIN train_reviews t ON t.business_id = m.business_id AND t.user_id <> m.user_id AND t.rated_at < m.rated_at GROUP BY ALL)
+SELECT g.*, coalesce(u.n, 0) AS user_n, u.mean AS user_mean, coalesce(b.n, 0) AS business_n, b.mean AS business_mean
+FROM given g LEFT JOIN by_user u USING (user_id, business_id, rated_at) LEFT JOIN by_business b USING (user_id, business_id, rated_at)"""
+
+
+def past_features_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Describe every rating by earlier ones only, write the table as Parquet and read it back.
+
+    Profiles are exported later and may already contain the ratings to be predicted.
+    """
+    out = output_dir or scratch_dir(spark, "past-features")
+    past_features(_train(spark, data_dir), _val(spark, data_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

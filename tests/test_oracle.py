@@ -35,6 +35,7 @@ QUERIES = [
     (recommend, "recommendation_job"), (recommend, "recommendation_report_job"),
     (jobs, "item_cf_job"), (jobs, "evaluation_report_job"),
     (places, "nearest_rated_businesses"), (ratings, "rating_level_shift"),
+    (recommend, "related_businesses_job"), (ratings, "past_features_job"),
 ]
 
 
