@@ -1,24 +1,26 @@
 """Benchmark decontamination: windows of documents that repeat a benchmark item.
 
-1. Documents that share a five-word shingle with any item are kept as suspects;
-   a window without one has similarity 0 to every item.  A bitmap of the items'
-   shingles rules most shingles out and a join decides on the rest.  Each
-   bitmap covers a fixed number of shingles, so a benchmark of any size meets
-   the documents block by block.  Only every STEP-th shingle of a document is
-   looked up: at a similarity of 0.8 or more, the shingles that a window misses
-   are so few that STEP neighbours in a row remain.
-2. Each shared shingle places an item-sized window over the document, aligned
-   with the item.  Windows and items get a 64-bit SimHash of their words.
+1. A window as similar as asked for lacks at most a known number of an item's
+   five-word shingles.  One more than that are looked up for each item, those
+   that the fewest items share; every document with a passage holds one of them.
+2. Each shingle that such a document shares with the item places an item-sized
+   window over it, aligned with the item.  Windows and items get a 64-bit
+   SimHash of their words.
 3. Fingerprints are cut into RADIUS + 1 bit ranges.  Two that differ in at most
-   RADIUS bits agree in at least one range, so an equality join on the ranges
-   finds every pair within the radius.
+   RADIUS bits agree in at least one range, so an equality join on item and
+   range finds every pair within the radius.
 4. The pairs are compared exactly: Jaccard similarity of the shingles, each
    weighted by how often it occurs.
+
+An item of fewer than five words is one shingle of its own length: it is found
+wherever its words stand in a row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.llm.text import whole, windows, word_hashes, words
@@ -28,9 +30,6 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RADIUS = 16
 PUNCTUATION = r"""[.,;:!?"'()\[\]]+"""
-STEP = 4
-BLOCK_SHINGLES = 8192    # per bitmap
-BITMAP_BITS = 20         # log2 of a bitmap's size: at most 1 bit in 128 is set
 
 
 def plain_word_hashes(text: Column) -> Column:
@@ -39,20 +38,18 @@ def plain_word_hashes(text: Column) -> Column:
 
 
 def simhash(hashes: str) -> Column:
-    """64-bit SimHash of array column `hashes` (at most 32,767 values).
+    """64-bit SimHash of array column `hashes`: bit b is 1 if it is 1 in over half of the values.
 
-    Bit b is 1 if it is 1 in over half of the values.  Four bits are counted at
-    once, in 16-bit lanes of one bigint.
+    Two bits are counted at once, in the halves of one bigint.
     """
-    lanes = sum(1 << 16 * k for k in range(4))
     bits = " | ".join(
-        f"shiftleft(CASE WHEN 2 * (shiftrightunsigned(lane, {16 * k}) & 65535) > size({hashes}) THEN 1L ELSE 0L END, {16 * k})"
-        for k in range(4))
+        f"shiftleft(CASE WHEN 2 * (shiftrightunsigned(x.halves, {low}) & 4294967295) > size({hashes}) THEN 1L ELSE 0L END, {low})"
+        for low in (0, 32))
     return F.expr(f"""
         aggregate(
-            transform(sequence(0, 15), b -> struct(b, aggregate({hashes}, 0L,
-                (sum, h) -> sum + (shiftrightunsigned(h, b) & {lanes}L)) AS lane)),
-            0L, (mark, x) -> mark | shiftleft({bits.replace('lane', 'x.lane')}, x.b))""")
+            transform(sequence(0, 31), b -> struct(b, aggregate({hashes}, 0L,
+                (sum, h) -> sum + (shiftrightunsigned(h, b) & {1 + (1 << 32)}L)) AS halves)),
+            0L, (mark, x) -> mark | shiftleft({bits}, x.b))""")
 
 
 def ranges(fingerprint: str, radius: int = RADIUS) -> Column:
@@ -73,43 +70,23 @@ def _numbered(shingles: str) -> Column:
             ELSE xxhash64(g, size(filter(slice({shingles}, 1, i), x -> x = g))) END) END""")
 
 
-def _bitmaps(shingles: DataFrame) -> DataFrame:
-    """(block, bits): for each block of the hashes `gram`, a bitmap as array<bigint>.
+def _rarest(places: DataFrame, similarity: float) -> DataFrame:
+    """(item, size, gram): so many shingles of each item that a similar window holds one of them.
 
-    The top bits of a hash choose the bigint and the lowest six the bit in it.
-    """
-    blocks = shingles.count() // BLOCK_SHINGLES + 1
-    filled = (shingles.groupBy(F.pmod("gram", F.lit(blocks)).alias("block"),
-                               F.shiftrightunsigned("gram", 70 - BITMAP_BITS).alias("at"))
-              .agg(F.expr("bit_or(shiftleft(1L, CAST(gram & 63 AS int)))").alias("bits")))
-    places = shingles.sparkSession.range(blocks).select(
-        F.col("id").alias("block"), F.explode(F.sequence(F.lit(0), F.lit((1 << BITMAP_BITS - 6) - 1).cast("long"))).alias("at"))
-    return (places.join(filled, ["block", "at"], "left")
-            .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("at", F.coalesce("bits", F.lit(0)).alias("bits"))))
-                                  .alias("bitmap"))
-            .select(F.lit(blocks).alias("blocks"), "block", F.col("bitmap.bits").alias("bitmap")))
-
-
-def longest_safe_step(shingles: int, similarity: float) -> int:
-    """The run of shared shingles that a similar window of an item surely has.
-
-    Of n shingles each, two sets share at least 2sn / (1 + s); the missing ones
-    can at worst cut the rest into equal runs.
+    Of n shingles, a window may lack (1 - similarity) * n.
     """
-    missing = int(shingles - 2 * similarity * shingles / (1 + similarity) + 1e-9)
-    return max(1, -(-(shingles - missing) // (missing + 1)))
+    shared = places.groupBy("size", "gram").agg(F.count_distinct("item").alias("items"))
+    rare = Window.partitionBy("item").orderBy("items", "gram")
+    return (places.join(shared, ["size", "gram"]).withColumn("rank", F.row_number().over(rare))
+            .where(F.col("rank") <= F.floor((1 - similarity) * F.col("n_grams") + 1e-9) + 1)
+            .select("item", "size", "gram").distinct())
 
 
-def _suspects(texts: DataFrame, shingles: DataFrame, step: int) -> DataFrame:
-    """The distinct text_md5 of `texts` that hold one of the hashes `gram`."""
-    possible = F.expr(f"""
-        filter(grams, g -> pmod(g, blocks) = block AND
-            shiftrightunsigned(get(bitmap, CAST(shiftrightunsigned(g, {70 - BITMAP_BITS}) AS int)), CAST(g & 63 AS int)) & 1 = 1)""")
-    return (texts.select("text_md5", plain_word_hashes(F.col("body")).alias("doc_words"))
-            .select("text_md5", windows("doc_words", SHINGLE_WORDS, step).alias("grams"))
-            .crossJoin(materialize(_bitmaps(shingles), "item-bitmaps"))
-            .select("text_md5", F.explode(possible).alias("gram"))
-            .join(shingles, "gram", "left_semi").select("text_md5").distinct())
+def _shingles(texts: DataFrame, hashes: str, sizes: list[int]) -> DataFrame:
+    """(text_md5, length, size, position, gram) for every run of each of the `sizes` in array column `hashes`."""
+    tables = [texts.select("text_md5", F.size(hashes).alias("length"), F.lit(size).alias("size"),
+                           F.posexplode(windows(hashes, size)).alias("position", "gram")) for size in sizes]
+    return reduce(DataFrame.unionByName, tables)
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -120,41 +97,48 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id
     Of several windows that repeat one item, the most similar and then first is
     returned.  Documents and items that are null or have no words match nothing.
     """
-    items = materialize(
+    named = materialize(
         benchmark.select(F.col(item_key).alias("item_id"), plain_word_hashes(whole(item_text)).alias("item_words"))
-        .where("size(item_words) > 0").dropDuplicates(["item_id", "item_words"])
-        .withColumn("n_words", F.size("item_words")).withColumn("grams", windows("item_words", SHINGLE_WORDS))
+        .where("size(item_words) > 0").withColumn("item", F.xxhash64("item_words")), "named-items")
+    items = materialize(
+        named.dropDuplicates(["item"]).withColumn("n_words", F.size("item_words"))
+        .withColumn("grams", windows("item_words", SHINGLE_WORDS))
         .withColumn("item_shingles", _numbered("grams")).withColumn("item_print", simhash("item_words")), "items")
-    places = materialize(items.select("n_words", F.posexplode("grams").alias("at", "gram")).distinct(), "item-shingles")
+    places = materialize(
+        items.select("item", "n_words", F.least("n_words", F.lit(SHINGLE_WORDS)).alias("size"),
+                     F.size("grams").alias("n_grams"), F.posexplode("grams").alias("at", "gram")), "item-shingles")
+    sizes = sorted(row.size for row in places.select("size").distinct().collect()) or [SHINGLE_WORDS]
 
     texts = documents.select(F.col(key).alias("doc_id"), whole(text).alias("body")).withColumn("text_md5", F.md5("body"))
-    lengths = [row.n for row in items.select(F.size("grams").alias("n")).distinct().collect()]
-    step = min([STEP, *(longest_safe_step(n, similarity) for n in lengths)])
-    found = materialize(_suspects(texts, places.select("gram").distinct(), step), "suspects")
-    held = materialize(texts.join(found, "text_md5"), "suspect-texts")
+    suspects = materialize(
+        _shingles(texts.select("text_md5", plain_word_hashes(F.col("body")).alias("doc_words")), "doc_words", sizes)
+        .join(materialize(_rarest(places, similarity), "rare-shingles"), ["size", "gram"])
+        .select("text_md5", "item").distinct(), "suspects")
+    held = materialize(texts.join(suspects.select("text_md5").distinct(), "text_md5"), "suspect-texts")
     bodies = materialize(held.groupBy("text_md5").agg(F.first("body").alias("body"))
                          .select("text_md5", plain_word_hashes(F.col("body")).alias("doc_words")), "suspect-words")
-    placed = (bodies.withColumn("grams", windows("doc_words", SHINGLE_WORDS))
-              .select("text_md5", F.size("doc_words").alias("length"), F.posexplode("grams").alias("position", "gram"))
-              .join(places, "gram")
-              .select("text_md5", "n_words", F.greatest(F.lit(0), F.least(
-                  F.col("position") - F.col("at"), F.col("length") - F.col("n_words"))).alias("start")).distinct())
+    placed = materialize(
+        suspects.join(places, "item").join(_shingles(bodies, "doc_words", sizes), ["text_md5", "size", "gram"])
+        .select("text_md5", "item", "n_words", F.greatest(F.lit(0), F.least(
+            F.col("position") - F.col("at"), F.col("length") - F.col("n_words"))).alias("start")).distinct(), "placed-windows")
     window = materialize(
-        placed.join(bodies, "text_md5")
+        placed.select("text_md5", "n_words", "start").distinct().join(bodies, "text_md5")
         .withColumn("window", F.slice("doc_words", F.col("start") + 1, F.col("n_words")))
         .withColumn("window_print", simhash("window")).withColumn("window_grams", windows("window", SHINGLE_WORDS))
         .select("text_md5", "n_words", "start", "window_print", _numbered("window_grams").alias("shingles")), "windows")
 
-    near = (window.withColumn("range", F.explode(ranges("window_print", radius)))
-            .join(items.select("item_id", "n_words", "item_print", F.explode(ranges("item_print", radius)).alias("range")),
-                  ["n_words", "range"])
+    place = ["text_md5", "n_words", "start"]
+    near = (placed.join(window.select(*place, "window_print"), place)
+            .withColumn("range", F.explode(ranges("window_print", radius)))
+            .join(items.select("item", "item_print", F.explode(ranges("item_print", radius)).alias("range")), ["item", "range"])
             .where(F.bit_count(F.col("window_print").bitwiseXOR(F.col("item_print"))) <= radius)
-            .select("text_md5", "start", "n_words", "item_id").distinct())
+            .select(*place, "item").distinct())
     both = F.size(F.array_intersect("shingles", "item_shingles"))
-    best = (near.join(window, ["text_md5", "start", "n_words"])
-            .join(items.select("item_id", "n_words", "item_shingles"), ["item_id", "n_words"])
+    best = (near.join(window, place)
+            .join(items.select("item", "item_shingles"), "item")
             .withColumn("similarity", both / (F.size("shingles") + F.size("item_shingles") - both))
             .where(F.col("similarity") >= similarity)
+            .join(named.select("item", "item_id").distinct(), "item")
             .groupBy("text_md5", "item_id").agg(F.max(F.struct(
                 "similarity", (-F.col("start")).alias("before"), "n_words")).alias("best")))
     return (held.select("doc_id", "text_md5").join(materialize(best, "passages"), "text_md5")

@@ -27,8 +27,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.components import connected_components
 from starcast.llm.text import whole
+from starcast.operators.graph import connected_components
 from starcast.session import discard, materialize
 
 SHINGLE_WORDS = 5

@@ -7,6 +7,7 @@ import math
 import random
 import re
 import time
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -14,7 +15,6 @@ from pyspark.sql import functions as F
 
 from starcast.llm import (
     chat_format,
-    components,
     decontaminate,
     html_text,
     lattice_lm,
@@ -138,12 +138,6 @@ def test_one_row_of_each_class_stays(spark):
     assert {(r.doc_id, r.text.removesuffix(" end")) for r in got if r.text} == {(1, a), (None, b), (1, c)}
 
 
-def test_components_of_a_chain(spark):
-    edges = spark.createDataFrame([(i, i + 1) for i in range(1, 30)] + [(50, 40), (7, 7)], "a long, b long")
-    roots = {r.id: r.root for r in components.connected_components(edges).collect()}
-    assert roots == {**{i: 1 for i in range(1, 31)}, 40: 40, 50: 40}
-
-
 def test_benchmark_passages_are_found_exactly_and_nearly(spark):
     item = prose(5, 50)
     edited = [*item[:-1], "other"]
@@ -156,6 +150,31 @@ def test_benchmark_passages_are_found_exactly_and_nearly(spark):
     assert decontaminate.drop_contaminated(documents(spark, texts), benchmark).count() == len(texts) - 2
 
 
+def test_passages_match_a_comparison_of_all_windows(spark):
+    """Items of 1 to 60 words, some with repeated words, in texts that change up to three words of them."""
+    draw = random.Random(11)
+    items = [prose(100 + i, n) for i, n in enumerate((1, 3, 4, 5, 6, 12, 20, 40, 60, 60))] + [("to be or not " * 6).split()]
+    items[9][:30] = items[8][:30]
+    texts = []
+    for k in range(60):
+        passage = list(draw.choice(items))
+        for _ in range(draw.randrange(4)):
+            at = draw.randrange(len(passage))
+            passage[at:at + draw.randrange(2)] = ["changed"]
+        texts.append(" ".join([*prose(200 + k, draw.randrange(30)), *passage, *prose(300 + k, draw.randrange(30))]))
+
+    def similarity(item, window):
+        a, b = (Counter(tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))) for w in (item, window))
+        return (a & b).total() / (a | b).total()
+
+    best = {(d, i): max(similarity(item, words[s:s + len(item)]) for s in range(max(1, len(words) - len(item) + 1)))
+            for d, words in enumerate(map(str.split, texts)) for i, item in enumerate(items)}
+    expected = {pair: value for pair, value in best.items() if value >= decontaminate.SIMILARITY}
+    benchmark = spark.createDataFrame([(i or None, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id or 0): r.similarity for r in decontaminate.find_passages(documents(spark, texts), benchmark).collect()}
+    assert len(expected) > 20 and found == pytest.approx(expected)
+
+
 def test_fingerprints_within_the_radius_share_a_range(spark):
     draw = random.Random(3)
     pairs = []
