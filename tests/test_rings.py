@@ -71,3 +71,9 @@ def test_core_drops_chains_and_keeps_cycles(spark):
     assert {(r.a, r.b) for r in graph.core(edges, 2).collect()} == {(a, b) for a in (1, 2, 3) for b in (1, 2, 3) if a != b}
     assert graph.core(edges.where("a > 2"), 2).count() == 0
     assert rating_rings(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_components_of_a_chain(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(1, 30)] + [(50, 40), (7, 7)], "a long, b long")
+    roots = {r.id: r.root for r in graph.connected_components(edges).collect()}
+    assert roots == {**{i: 1 for i in range(1, 31)}, 40: 40, 50: 40}
