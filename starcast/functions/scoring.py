@@ -43,3 +43,8 @@ def clip(prediction: Column, low: float | None = None, high: float | None = None
     if high is not None:
         out = F.least(out, F.lit(float(high)))
     return out
+
+
+def exact_square(error: Column) -> Column:
+    """The squared error as a decimal, so that sums don't depend on the order of rows."""
+    return (error * error).cast("decimal(28,18)")
