@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -36,3 +37,8 @@ def test_rating_scan_is_pruned(spark, sf001):
 def test_profile_scan_is_pruned(spark, sf001):
     plan = _plan(features.training_features(spark, sf001))
     assert "friends" not in plan and "caption" not in plan and "member_since" not in plan
+
+
+def test_co_ratings_read_each_history_once(spark, sf001):
+    """One scan for the ratings and one for the lengths of histories."""
+    assert len(re.findall(r"^\(\d+\) Scan parquet", _plan(cf.co_ratings(spark, sf001)), re.M)) <= 2
