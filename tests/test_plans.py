@@ -39,6 +39,12 @@ def test_profile_scan_is_pruned(spark, sf001):
     assert "friends" not in plan and "caption" not in plan and "member_since" not in plan
 
 
+@pytest.mark.parametrize("fn", [cf.item_pearson, cf.common_raters, cf.top_neighbours, cf.candidate_history])
+def test_pairs_of_a_history_are_not_moved_one_by_one(spark, sf001, fn):
+    """Ratings are dealt out by one item with a list of the others, not by pairs."""
+    assert not re.search(r"hashpartitioning\(_i#\d+, _j#\d+", _plan(fn(spark, sf001)))
+
+
 def test_co_ratings_read_each_history_once(spark, sf001):
     """One scan for the ratings and one for the lengths of histories."""
     assert len(re.findall(r"^\(\d+\) Scan parquet", _plan(cf.co_ratings(spark, sf001)), re.M)) <= 2
