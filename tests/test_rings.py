@@ -7,7 +7,7 @@ from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 from itertools import combinations
 
-from starcast.operators import graph
+from starcast.operators import graph, rings
 from starcast.operators.rings import close_raters, rating_rings
 
 START = datetime(1969, 12, 1, tzinfo=timezone.utc)
@@ -77,3 +77,16 @@ def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 30)] + [(50, 40), (7, 7)], "a long, b long")
     roots = {r.id: r.root for r in graph.connected_components(edges).collect()}
     assert roots == {**{i: 1 for i in range(1, 31)}, 40: 40, 50: 40}
+
+
+def test_raters_of_the_most_rated_item_do_not_meet(spark, monkeypatch):
+    """They are linked by it only if they share another item too."""
+    everyone = [(f"u{n}", "top", f"2020-01-0{1 + n}") for n in range(6)]
+    rows = everyone + [("u0", "x", "2020-03-01"), ("u1", "x", "2020-03-02"), ("u2", "x", "2020-05-01"), ("u3", "y", "2020-05-01")]
+    ratings = spark.createDataFrame(rows, "user_id string, business_id string, t string").selectExpr(
+        "user_id", "business_id", "5.0D AS stars", "CAST(t AS timestamp) AS rated_at")
+    met = []
+    pairs = rings.pair_rows
+    monkeypatch.setattr(rings, "pair_rows", lambda placed, *rest: met.append(placed) or pairs(placed, *rest))
+    assert [tuple(r) for r in rings.close_raters(ratings).collect()] == [("u0", "u1")]
+    assert met[0].where("place.business_id = 'top'").isEmpty()
