@@ -9,6 +9,8 @@ were RIDGE ratings more.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,17 @@ def _rest(reduced: DataFrame, side: str, other: str, biases: DataFrame, mean: fl
                                F.sum(F.col(stars) - mean - F.coalesce("__x", F.lit(0.0))).alias("rest")))
 
 
+def numbered(column: str, *tables: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """(id, _number) of every id in `column`, and the tables with numbers in place of the ids.
+
+    Each round of the solver moves all rows, and numbers take a fraction of the room.
+    """
+    ids = reduce(DataFrame.union, [table.select(F.col(column).alias("id")) for table in tables])
+    numbers = materialize(ids.where("id IS NOT NULL").distinct().select("id", F.monotonically_increasing_id().alias("_number")), "numbers")
+    return numbers, [table.join(numbers.withColumnRenamed("id", column), column).drop(column).withColumnRenamed("_number", column)
+                     for table in tables]
+
+
 def fit_biases(reduced: DataFrame, user: str = USER, item: str = ITEM,
                stars: str = STARS) -> tuple[float, DataFrame, DataFrame]:
     """(mean, users, items): the mean stars, and (id, n, bias) of every user and item.
@@ -34,6 +47,9 @@ def fit_biases(reduced: DataFrame, user: str = USER, item: str = ITEM,
     `reduced` has one rating per pair.  Without ratings the mean is 0 and the tables are empty.
     """
     mean = reduced.agg(F.avg(stars)).head()[0] or 0.0
+    item_numbers, (reduced,) = numbered(item, reduced.select(user, item, stars))
+    user_numbers, (reduced,) = numbered(user, reduced)
+    reduced = materialize(reduced, "numbered-ratings")
     none = reduced.select(F.col(item).alias("id"), F.lit(0.0).alias("x")).limit(0)
     shrunk = F.col("rest") / (F.col("n") + RIDGE)
     users = _rest(reduced, user, item, none, mean, stars).select(F.col(user).alias("id"), shrunk.alias("x"))
@@ -46,10 +62,11 @@ def fit_biases(reduced: DataFrame, user: str = USER, item: str = ITEM,
                 .agg((F.sum("x") / (F.count("*") + RIDGE)).alias("y")))
 
     items = solve_spread(start, spread)
-    users = materialize(_rest(reduced, user, item, items, mean, stars)
-                        .select(F.col(user).alias("id"), "n", shrunk.alias("bias")), "user-biases")
+    users = _rest(reduced, user, item, items, mean, stars).select(F.col(user).alias("_number"), "n", shrunk.alias("bias"))
     counts = reduced.groupBy(F.col(item).alias("id")).agg(F.count("*").alias("n"))
-    return mean, users, counts.join(items, "id").select("id", "n", F.col("x").alias("bias"))
+    items = counts.join(items, "id").select(F.col("id").alias("_number"), "n", F.col("x").alias("bias"))
+    return (mean, materialize(users.join(user_numbers, "_number").select("id", "n", "bias"), "user-biases"),
+            items.join(item_numbers, "_number").select("id", "n", "bias"))
 
 
 def friend_pairs(profiles: DataFrame, user: str = USER, friends: str = "friends") -> DataFrame:
@@ -69,11 +86,15 @@ def friend_tendencies(reduced: DataFrame, friends: DataFrame, mean: float, items
     circles = friends.groupBy("id").agg(F.count("*").alias("n_friends"))
     weight = FRIEND_SHARE * RIDGE / (F.coalesce("n", F.lit(0)) + RIDGE) / F.col("n_friends")
     people = materialize(own.join(circles, "id", "full").select(
-        "id", (F.coalesce("rest", F.lit(0.0)) / (F.coalesce("n", F.lit(0)) + RIDGE)).alias("b"), weight.alias("weight")), "people")
-    pairs = materialize(friends.join(people.select("id", "weight"), "id"), "friend-weights")
+        "id", F.monotonically_increasing_id().alias("_number"), (F.coalesce("rest", F.lit(0.0)) / (F.coalesce("n", F.lit(0)) + RIDGE)).alias("b"), weight.alias("weight")), "people")
+    # People have numbers in the solver's rounds.  Friends who aren't among them have no tendency to pass on.
+    pairs = materialize(friends.join(people.select("id", "_number", "weight"), "id")
+                        .join(people.select(F.col("id").alias("friend"), F.col("_number").alias("_friend")), "friend")
+                        .select(F.col("_number").alias("id"), F.col("_friend").alias("friend"), "weight"), "friend-weights")
 
     def spread(tendencies: DataFrame) -> DataFrame:
         return (pairs.join(tendencies.withColumnRenamed("id", "friend"), "friend")
                 .groupBy("id").agg(F.sum(F.col("weight") * F.col("x")).alias("y")))
 
-    return solve_spread(people, spread)
+    found = solve_spread(people.select(F.col("_number").alias("id"), "b"), spread)
+    return found.withColumnRenamed("id", "_number").join(people.select("id", "_number"), "_number").select("id", "x")

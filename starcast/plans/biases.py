@@ -15,9 +15,8 @@ from starcast.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 
-def held_out_errors(spark: SparkSession, data_dir: str, mean: float, users: DataFrame, items: DataFrame) -> dict[str, float]:
+def held_out_errors(spark: SparkSession, data_dir: str, reduced: DataFrame, mean: float, users: DataFrame, items: DataFrame) -> dict[str, float]:
     """Root mean squared error over the held-out ratings: of the biases, and of plain user and business means."""
-    reduced = reduced_train(spark, data_dir)
     user_means = reduced.groupBy("user_id").agg(F.avg("stars").alias("user_mean"))
     item_means = reduced.groupBy("business_id").agg(F.avg("stars").alias("business_mean"))
     rows = (read_table(spark, data_dir, "val_reviews").join(user_means, "user_id", "left").join(item_means, "business_id", "left")
@@ -34,8 +33,9 @@ def rating_bias_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The held-out error of the biases is logged beside that of plain means.
     """
-    mean, users, items = B.fit_biases(materialize(reduced_train(spark, data_dir), "reduced-ratings"))
-    log.info("held-out root mean squared error: %s", held_out_errors(spark, data_dir, mean, users, items))
+    reduced = materialize(reduced_train(spark, data_dir), "reduced-ratings")
+    mean, users, items = B.fit_biases(reduced)
+    log.info("held-out root mean squared error: %s", held_out_errors(spark, data_dir, reduced, mean, users, items))
     level = lambda kind, table: table.select(F.lit(kind).alias("kind"), "id", "n", (F.col("bias") + mean).alias("level"))
     return level("user", users).union(level("business", items))
 

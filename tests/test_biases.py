@@ -71,3 +71,13 @@ def test_nearest_places_across_the_date_line_and_the_poles(spark):
     assert got["east"].neighbour_id == "west" and got["east"].distance_km == 3.336
     assert got["pole"].neighbour_id == "other side" and got["pole"].distance_km == 2.224
     assert len(got) == 5 and nearest_places(rows, rows.limit(0), 1).count() == 0
+
+
+def test_solver_rounds_use_numbers(spark, monkeypatch):
+    """Ids, which take more room, stay out of the rounds."""
+    seen, solve = [], B.solve_spread
+    monkeypatch.setattr(B, "solve_spread", lambda start, *rest: seen.append(start.schema["id"].dataType.simpleString()) or solve(start, *rest))
+    rows = spark.createDataFrame([("u", "i", 4.0), ("u", "j", 2.0), ("v", "i", 5.0)], "user_id string, business_id string, stars double")
+    mean, _, items = B.fit_biases(rows)
+    B.friend_tendencies(rows, spark.createDataFrame([("u", "v")], "id string, friend string"), mean, items).collect()
+    assert seen == ["bigint", "bigint"]
