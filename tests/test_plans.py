@@ -9,7 +9,10 @@ import re
 
 import pytest
 
+from starcast.operators.past import past_features
 from starcast.plans import cf, features
+from starcast.plans.ratings import reduced_train
+from starcast.sources.tables import read_table
 
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -30,8 +33,10 @@ def test_no_python_or_cartesian(spark, sf001, fn):
 
 
 def test_rating_scan_is_pruned(spark, sf001):
-    plan = _plan(cf.item_pearson(spark, sf001))
+    plan = _plan(reduced_train(spark, sf001))
     assert "ReadSchema: struct<user_id:string,business_id:string,stars:double,rated_at:timestamp>" in plan
+    plan = _plan(cf.item_pearson(spark, sf001))
+    assert "ReadSchema: struct<user_id:string,business_id:string,stars:double>" in plan
 
 
 def test_profile_scan_is_pruned(spark, sf001):
@@ -48,3 +53,25 @@ def test_pairs_of_a_history_are_not_moved_one_by_one(spark, sf001, fn):
 def test_co_ratings_read_each_history_once(spark, sf001):
     """One scan for the ratings and one for the lengths of histories."""
     assert len(re.findall(r"^\(\d+\) Scan parquet", _plan(cf.co_ratings(spark, sf001)), re.M)) <= 2
+
+
+@pytest.mark.parametrize("fn", [cf.item_pearson, cf.common_raters, cf.capped_history_similarity])
+def test_similarities_reduce_the_ratings_once(spark, sf001, fn):
+    """Every branch reads the reduced ratings where they were stored."""
+    assert "train_reviews" not in _plan(fn(spark, sf001))
+
+
+@pytest.mark.parametrize("fn", [cf.candidate_history, cf.weighted_neighbour_mean, cf.cf_score])
+def test_candidates_travel_with_their_history(spark, sf001, fn):
+    """One exchange takes both the ratings and the candidates to the similarities."""
+    assert len(re.findall(r"^Arguments: hashpartitioning\(_i#", _plan(fn(spark, sf001)), re.M)) == 1
+
+
+def test_past_moves_ratings_by_user_and_item_only(spark, sf001):
+    plan = _plan(past_features(*[read_table(spark, sf001, name) for name in ("train_reviews", "val_reviews")]))
+    assert not re.search(r"hashpartitioning\([^)]*rated_at", plan)
+
+
+def test_hot_keys_are_found_without_moving_the_ratings(spark, sf001):
+    """Each profile join moves the ratings once, by key and salt."""
+    assert "BroadcastHashJoin" in _plan(features.training_features(spark, sf001))
