@@ -9,6 +9,7 @@ wider cells, and in the last round a cell holds half the globe.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,7 @@ from starcast.session import materialize
 
 EARTH_KM = 6371.0
 CELLS = tuple(2.0 ** -k for k in (11, 8, 5, 2, -1))  # widths, as a share of the earth's radius
+MOST_HALVINGS = 6  # of the first width, which leaves about 50 m
 
 
 def has_position(latitude: str = "latitude", longitude: str = "longitude") -> Column:
@@ -32,6 +34,18 @@ def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> C
     return F.lit(2 * EARTH_KM) * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
 
 
+def cell_widths(targets: DataFrame, k: int) -> list[float]:
+    """CELLS, after narrower ones if the targets lie so close that a cell holds many more than `k`.
+
+    `targets` have coordinates x, y and z on the unit sphere.  Half the width
+    leaves a quarter of the targets in a cell.
+    """
+    cell = [F.floor(F.col(axis) / CELLS[0]) for axis in "xyz"]
+    crowd = targets.groupBy(*cell).count().agg(F.sum(F.col("count") * F.col("count")) / F.sum("count")).head()[0] or 0
+    halvings = min(MOST_HALVINGS, math.ceil(math.log(crowd / k, 4))) if crowd > k else 0
+    return [CELLS[0] / 2 ** n for n in range(halvings, 0, -2)] + list(CELLS)
+
+
 def nearest_places(places: DataFrame, targets: DataFrame, k: int, key: str = "business_id") -> DataFrame:
     """(key, rank, neighbour_id, distance_km): the `k` nearest of `targets` for each of `places`.
 
@@ -47,7 +61,7 @@ def nearest_places(places: DataFrame, targets: DataFrame, k: int, key: str = "bu
                                         *[x.alias(name) for x, name in zip(point, "xyz")]), "targets")
     order = Window.partitionBy(key).orderBy("distance_km", "neighbour_id")
     done = []
-    for width in CELLS:
+    for width in cell_widths(others, k):
         cell = [F.floor(F.col(axis) / width).cast("int").alias(f"cell_{axis}") for axis in "xyz"]
         around = left.select("*", *[F.floor(x / width).alias(name) for x, name in zip(point, "xyz")])
         for axis in "xyz":

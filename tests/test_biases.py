@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from starcast.operators import biases as B
-from starcast.operators.places import nearest_places
+from starcast.operators.places import CELLS, cell_widths, nearest_places
 from starcast.plans import biases
 
 
@@ -81,3 +81,12 @@ def test_solver_rounds_use_numbers(spark, monkeypatch):
     mean, _, items = B.fit_biases(rows)
     B.friend_tendencies(rows, spark.createDataFrame([("u", "v")], "id string, friend string"), mean, items).collect()
     assert seen == ["bigint", "bigint"]
+
+
+def test_crowded_places_are_met_in_narrow_cells(spark):
+    """400 points within 3 km don't all meet each other."""
+    draw = random.Random(5)
+    town = [(1.0 - 1e-9, draw.random() / 2 ** 11, draw.random() / 2 ** 11) for _ in range(400)]
+    crowded, sparse = (cell_widths(spark.createDataFrame(rows, "x double, y double, z double"), 14) for rows in (town, town[:9]))
+    assert sparse == list(CELLS)
+    assert crowded[0] == CELLS[0] / 8 and crowded[-len(CELLS):] == list(CELLS)
