@@ -139,3 +139,21 @@ def test_only_the_latest_ratings_of_a_long_history_count(spark):
     capped = S.capped_history(rows, 3, rated_at="rated_at")
     assert {r.business_id for r in capped.collect()} == {"b3", "b4", "b5"} and capped.count() == 12
     assert S.item_pearson(capped).count() == 6
+
+
+def test_item_numbers_follow_the_ids_without_gaps(spark):
+    """So they fit in four bytes, and lists of them take little room."""
+    ids = [f"b{n:03}" for n in range(100)]
+    rated = spark.createDataFrame([("u", i, 3.0) for i in ids], "user_id string, business_id string, stars double")
+    numbers = N.number_items("business_id", _pairs(spark, [("u", "b000"), ("u", "c")]), rated.repartition(5))
+    assert dict(numbers.dtypes)["_number"] == "int"
+    assert [(r["_id"], r["_number"]) for r in numbers.orderBy("_id").collect()] == [(i, n) for n, i in enumerate([*ids, "c"])]
+
+
+@pytest.mark.parametrize("factor", [1.0, 0.5, 0.3, 100.0])
+def test_history_keeps_stars_of_any_scale(spark, hand, factor):
+    """Also stars that aren't whole or half ones, or that are large, come back as given."""
+    scaled = hand.withColumn("stars", F.col("stars") * factor)
+    asked = _pairs(spark, [("u4", "T"), ("u1", "T"), ("u2", "E")])
+    rows = lambda found: sorted((*r[:3], r["stars"], round(r["similarity"], 9)) for r in found.collect())
+    assert rows(N.candidate_history(asked, scaled)) == rows(N.candidate_history(asked, scaled, S.item_pearson(scaled)))
